@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -25,8 +26,12 @@ def duckdb_frame(base: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.time() == datetime.time(0) and v.tzinfo is None:
+        return v.date()
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -36,8 +41,6 @@ def _norm(v):
             return _norm(v.item())
         except (ValueError, AttributeError):
             return v
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
     return v
 
 
