@@ -26,6 +26,8 @@ def duckdb_frame(base: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes)) and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, pd.Timestamp):
@@ -52,10 +54,12 @@ def _rows(frame: pd.DataFrame) -> list[tuple]:
 
 
 def _key(row: tuple) -> tuple:
-    return tuple((v is None, round(v, 6) if isinstance(v, float) else str(v)) for v in row)
+    return tuple((v is None, round(v, 6) if isinstance(v, float) else str(v)) for v in row if not isinstance(v, tuple))
 
 
 def _close(a, b, rel: float) -> bool:
+    if isinstance(a, tuple) or isinstance(b, tuple):
+        return isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
