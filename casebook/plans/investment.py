@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casebook.functions import first_token, parse_date, repair_na_zero
+from casebook.functions import first_token, repair_na_zero
 from casebook.operators.aggregate import top_n, top_n_per_group
 from casebook.operators.profile import candidate_keys
 from casebook.session import new_run_dir
@@ -366,15 +366,3 @@ def investment_funnel(spark: SparkSession, base: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-# ---------------------------------------------------------------- per-company funding
-
-def company_funding(r: DataFrame) -> DataFrame:
-    """Per company: distinct rounds, rounds with an amount, total raised, last funding date."""
-    rr = r.dropDuplicates(["funding_round_permalink"])
-    return rr.groupBy("company_permalink").agg(
-        F.count_distinct("funding_round_permalink").alias("n_rounds"),
-        F.count("raised_amount_usd").alias("n_with_amount"),
-        F.sum("raised_amount_usd").alias("total_raised"),
-        F.max(parse_date("funded_at", "dd-MM-yyyy")).alias("last_funded"),
-    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions import repair_na_zero
 from casebook.plans import investment as inv
+from casebook.streaming.jobs import company_funding_totals
 from tests.oracle import assert_same
 
 CASES = [
@@ -50,7 +51,7 @@ def test_company_funding_counts_a_round_once(spark):
         [("a", "r1", "10-01-2010", 5.0), ("a", "r1", "10-01-2010", 5.0), ("a", "r2", "bad", None), ("b", "r3", "01-02-2011", 1.0)],
         "company_permalink string, funding_round_permalink string, funded_at string, raised_amount_usd double",
     )
-    got = {x["company_permalink"]: x for x in inv.company_funding(r).collect()}
+    got = {x["company_permalink"]: x for x in company_funding_totals(r).collect()}
     assert (got["a"]["n_rounds"], got["a"]["n_with_amount"], got["a"]["total_raised"]) == (2, 1, 5.0)
     assert str(got["a"]["last_funded"]) == "2010-01-10"
     assert got["b"]["n_rounds"] == 1
