@@ -70,10 +70,9 @@ def _partials(data: DataFrame, models: list[list[int]], betas: list[np.ndarray])
                 acc[o + s * s + s + 1] += len(y)
         yield pd.DataFrame({"i": np.arange(len(acc), dtype="int64"), "v": acc})
 
-    summed = data.mapInPandas(run, schema="i long, v double").groupBy("i").agg(F.sum("v").alias("v")).collect()
+    summed = data.mapInPandas(run, schema="i long, v double").groupBy("i").agg(F.sum("v").alias("v")).toPandas()
     flat = np.zeros(offsets[-1])
-    for r in summed:
-        flat[r["i"]] = r["v"]
+    flat[summed["i"].to_numpy()] = summed["v"].to_numpy()
     out = []
     for k, s in enumerate(sizes):
         o = offsets[k]
@@ -121,8 +120,14 @@ def fit(data: DataFrame, terms: list[int]) -> LogitFit:
     return fit_many(data, [terms])[0]
 
 
-def stepwise_aic(data: DataFrame, terms: list[int], max_steps: int = 100) -> tuple[LogitFit, list[dict]]:
-    """Both-direction stepwise AIC from ``terms`` (the intercept, index 0, always stays)."""
+def stepwise_aic(data: DataFrame, terms: list[int], max_steps: int = 100, screen_iter: int = 8) -> tuple[LogitFit, list[dict]]:
+    """Both-direction stepwise AIC from ``terms`` (the intercept, index 0, always stays).
+
+    Candidates start from the current coefficients and are scored after at
+    most ``screen_iter`` IRLS passes (well-posed candidates converge sooner);
+    the winning candidate is then refitted to convergence before it is
+    compared with the current model.
+    """
     pool = list(terms)
     current = list(terms)
     best = fit(data, current)
@@ -142,11 +147,12 @@ def stepwise_aic(data: DataFrame, terms: list[int], max_steps: int = 100) -> tup
         starts = []
         for c in cands:
             starts.append(np.array([best.beta[current.index(x)] if x in current else 0.0 for x in c]))
-        fits = fit_many(data, cands, starts)
+        fits = fit_many(data, cands, starts, max_iter=screen_iter)
         k = min(range(len(fits)), key=lambda i: (fits[i].aic, labels[i][1]))
-        if fits[k].aic >= best.aic - 1e-9:
+        chosen = fit_many(data, [cands[k]], [fits[k].beta])[0]
+        if chosen.aic >= best.aic - 1e-9:
             break
-        best, current = fits[k], cands[k]
+        best, current = chosen, cands[k]
         trace.append({"step": step, "action": labels[k][0], "term": labels[k][1], "aic": best.aic, "n_terms": len(current)})
     return best, trace
 
