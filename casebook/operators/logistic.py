@@ -17,9 +17,9 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from casebook.operators.reduce import summed
 
 RIDGE = 1e-8
 
@@ -49,7 +49,7 @@ def _partials(data: DataFrame, models: list[list[int]], betas: list[np.ndarray])
     sizes = [len(m) for m in models]
     offsets = np.cumsum([0] + [s * s + s + 2 for s in sizes])
 
-    def run(batches):
+    def partial(batches):
         acc = np.zeros(offsets[-1])
         for pdf in batches:
             if pdf.empty:
@@ -68,11 +68,9 @@ def _partials(data: DataFrame, models: list[list[int]], betas: list[np.ndarray])
                 acc[o + s * s : o + s * s + s] += Xm.T @ (w * z)
                 acc[o + s * s + s] += float(np.sum(y * np.log(np.maximum(mu, 1e-300)) + (1 - y) * np.log(np.maximum(1 - mu, 1e-300))))
                 acc[o + s * s + s + 1] += len(y)
-        yield pd.DataFrame({"i": np.arange(len(acc), dtype="int64"), "v": acc})
+        return acc
 
-    summed = data.mapInPandas(run, schema="i long, v double").groupBy("i").agg(F.sum("v").alias("v")).toPandas()
-    flat = np.zeros(offsets[-1])
-    flat[summed["i"].to_numpy()] = summed["v"].to_numpy()
+    flat = summed(data, partial, int(offsets[-1]))
     out = []
     for k, s in enumerate(sizes):
         o = offsets[k]
