@@ -176,7 +176,8 @@ def design(table: DataFrame, split: DataFrame) -> tuple[DataFrame, list[str]]:
 
 def fit_attrition(spark: SparkSession, base: str) -> dict:
     """Split, encode, scale, select (stepwise AIC, then VIF / p-value elimination) and score."""
-    table = model_table(spark, base)
+    # The model table feeds several passes (levels, scaling, Gram, split): build it once.
+    table = cut_lineage(model_table(spark, base))
     split = cut_lineage(split_table(table))
     data, names = design(table, split)
     data = cut_lineage(data)
