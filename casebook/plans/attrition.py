@@ -2,7 +2,7 @@
 
 The evaluation reports (confusion, cutoff sweep, balanced cutoff, ROC, KS,
 gain and lift) take any table of labels and scores. Run on their own they use
-a fixed reference score built from three staff attributes, so that they can
+a fixed score built from three staff attributes, so that they can
 be checked without a model; the whole job runs them on the fitted model's
 test scores instead.
 """
@@ -30,7 +30,7 @@ from casebook.sources import load_table, write_table
 CUTOFF = 0.17
 
 
-def reference_score(staff: DataFrame) -> DataFrame:
+def fixed_score(staff: DataFrame) -> DataFrame:
     """``(employee_id, label, score)`` with a fixed logistic score of travel, marital status and tenure."""
     z = (
         F.lit(-2.0)
@@ -42,7 +42,7 @@ def reference_score(staff: DataFrame) -> DataFrame:
 
 
 def _scores(spark: SparkSession, base: str) -> DataFrame:
-    return reference_score(load_table(spark, base, "staff"))
+    return fixed_score(load_table(spark, base, "staff"))
 
 
 _SCORE_SQL = """
