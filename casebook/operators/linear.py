@@ -97,10 +97,6 @@ class OlsFit:
     def k(self) -> int:
         return len(self.names) + 1
 
-    @property
-    def r2(self) -> float:
-        return float("nan")
-
     def aic(self) -> float:
         return self.n * math.log(max(self.rss, 1e-300) / self.n) + 2 * self.k
 
@@ -195,3 +191,49 @@ def coefficient_rows(fit: OlsFit) -> list[tuple[str, float, float, float | None]
     for name, b, s in zip(fit.names, fit.coef, fit.se):
         rows.append((name, float(b), float(s), float(b / s) if s else None))
     return rows
+
+
+def p_values(fit: OlsFit) -> np.ndarray:
+    """Two-sided p-values of the slope coefficients (normal approximation to the t test)."""
+    out = []
+    for b, s in zip(fit.coef, fit.se):
+        z = abs(b / s) if s > 0 else float("inf")
+        out.append(math.erfc(z / math.sqrt(2.0)) if math.isfinite(z) else 0.0)
+    return np.array(out)
+
+
+def eliminate(g: Gram, terms: Sequence[str], p_max: float = 0.05, vif_max: float = 2.0) -> tuple[OlsFit, list[dict]]:
+    """Drop one term at a time until every slope has ``p <= p_max``.
+
+    Among the insignificant terms, the one with the highest variance inflation
+    goes first when it exceeds ``vif_max``; otherwise the least significant.
+    Returns the final fit and one trace entry per drop.
+    """
+    current = list(terms)
+    trace = []
+    while True:
+        fit = fit_ols(g.subset([g.names.index(c) for c in current]))
+        if not fit.names:
+            break
+        p = p_values(fit)
+        weak = [i for i in range(len(fit.names)) if p[i] > p_max]
+        if not weak:
+            break
+        vif = vif_from_gram(g.subset([g.names.index(c) for c in fit.names])) if len(fit.names) > 1 else {fit.names[0]: 1.0}
+        high = [i for i in weak if vif[fit.names[i]] > vif_max]
+        i = max(high, key=lambda k: vif[fit.names[k]]) if high else max(weak, key=lambda k: p[k])
+        term = fit.names[i]
+        current = [c for c in fit.names if c != term]
+        refit = fit_ols(g.subset([g.names.index(c) for c in current])) if current else None
+        trace.append(
+            {
+                "action": "drop_vif" if high else "drop_p_value",
+                "term": term,
+                "vif": float(vif[term]),
+                "p_value": float(p[i]),
+                "aic": refit.aic() if refit else float("nan"),
+                "adj_r2": r_squared(refit, g)[1] if refit else float("nan"),
+                "terms": list(current),
+            }
+        )
+    return fit, trace

@@ -439,18 +439,25 @@ def loan_rate_linear_model(spark: SparkSession, base: str) -> DataFrame:
 def loan_rate_holdout_r2(spark: SparkSession, base: str, seed: int = 100, ratio: float = 0.7) -> DataFrame:
     """Split 70/30 by seed, select a linear rate model on training rows, score the rest.
 
-    Writes the selection trace (AIC and adjusted R-squared per step) and the
-    test predictions beside the actual rates.
+    Selection is stepwise AIC in both directions, then elimination of
+    insignificant terms (highest variance inflation first). Writes the
+    selection trace (AIC and adjusted R-squared per step) and the test
+    predictions beside the actual rates.
     """
     rows, feats = rate_design(clean_loans(spark, base))
     split = split_by_key(rows, "id", ratio, seed).cache()
     train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
     g = linear.gram(train, "int_rate", feats)
     trace = linear.stepwise_aic(g)
-    chosen = trace[-1]["terms"]
-    fit = linear.fit_ols(g.subset([g.names.index(c) for c in chosen]))
+    fit, dropped = linear.eliminate(g, trace[-1]["terms"])
+    for d in dropped:
+        trace.append({**d, "step": len(trace)})
     out = new_run_dir(spark, "loan_rate_holdout")
-    trace_rows = [(t["step"], t["action"], t["term"], float(t["aic"]), float(t["adj_r2"]) if not math.isnan(t["adj_r2"]) else None, ",".join(t["terms"])) for t in trace]
+
+    def num(v: float) -> float | None:
+        return None if v is None or math.isnan(v) else float(v)
+
+    trace_rows = [(t["step"], t["action"], t["term"], num(t["aic"]), num(t["adj_r2"]), ",".join(t["terms"])) for t in trace]
     write_table(spark.createDataFrame(trace_rows, "step int, action string, term string, aic double, adj_r2 double, terms string"), f"{out}/trace")
     scored = test.select("id", F.col("int_rate").alias("actual"), linear.predict(fit, feats).alias("predicted"))
     write_table(scored, f"{out}/predictions")

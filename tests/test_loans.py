@@ -130,3 +130,19 @@ def test_density_integrates_to_one(spark, sf_dir):
         assert len(g) == 512
         area = np.trapezoid(g.density, g.x)
         assert 0.97 < area < 1.01
+
+
+def test_elimination_drops_noise_terms(spark):
+    from pyspark.sql import functions as F
+
+    from casebook.operators import linear
+
+    rng = np.random.default_rng(8)
+    n = 2000
+    a, b, noise = rng.normal(size=n), rng.normal(size=n), rng.normal(size=n)
+    rows = [(float(x), float(z), float(e), float(2 + 1.5 * x - 0.5 * z + rng.normal(scale=0.5))) for x, z, e in zip(a, b, noise)]
+    df = spark.createDataFrame(rows, "a double, b double, e double, y double")
+    g = linear.gram(df, "y", {c: F.col(c) for c in ("a", "b", "e")})
+    fit, trace = linear.eliminate(g, ["a", "b", "e"])
+    assert fit.names == ["a", "b"]
+    assert [t["term"] for t in trace] == ["e"]
