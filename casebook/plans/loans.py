@@ -23,7 +23,7 @@ from casebook.operators.profile import constant_columns
 from casebook.operators.quantiles import exact_quantiles
 from casebook.operators.sampling import split_by_key
 from casebook.operators.similarity import canonical_by_frequency, connected_components, similar_pairs
-from casebook.session import new_run_dir
+from casebook.session import cut_lineage, new_run_dir
 from casebook.sources import load_table, write_table
 from casebook.sources.tables import LOANS
 
@@ -168,11 +168,10 @@ def _label(lo: Column, hi: Column) -> Column:
     return F.concat(F.lit("$ "), F.round(lo).cast("long").cast("string"), F.lit(" - $ "), F.round(hi).cast("long").cast("string"))
 
 
-def loan_income_deciles(spark: SparkSession, base: str) -> DataFrame:
-    """Income decile bins with labelled bounds and status counts."""
+def income_deciles(clean: DataFrame) -> DataFrame:
     st = F.col("loan_status")
     return (
-        income_bins(clean_loans(spark, base))
+        income_bins(clean)
         .groupBy("bin_no", "lo", "hi")
         .agg(
             F.count(F.lit(1)).alias("n_loans"),
@@ -183,6 +182,11 @@ def loan_income_deciles(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def loan_income_deciles(spark: SparkSession, base: str) -> DataFrame:
+    """Income decile bins with labelled bounds and status counts."""
+    return income_deciles(clean_loans(spark, base))
+
+
 _INCOME_BINS_SQL = f"""
 c AS ({LOANS_CLEAN_SQL}),
 e AS (SELECT list_sort(list_distinct(quantile_cont(annual_inc, [{", ".join(str(p) for p in DECILES)}]))) AS edges
@@ -473,7 +477,8 @@ def loan_rate_holdout_r2(spark: SparkSession, base: str, seed: int = 100, ratio:
 
 def loan_default_profile(spark: SparkSession, base: str) -> DataFrame:
     """The loan exploration in one long table ``(section, dimension, level, loan_status, metric, value)``."""
-    clean = clean_loans(spark, base)
+    # Every section reads the cleaned loans: clean them once.
+    clean = cut_lineage(clean_loans(spark, base))
 
     def sec(df: DataFrame, name: str, dim: Column, level: Column, status: Column, metrics: dict[str, Column]) -> DataFrame:
         return df.select(
@@ -487,10 +492,10 @@ def loan_default_profile(spark: SparkSession, base: str) -> DataFrame:
     none = F.lit(None)
     grade = loan_status_by_grade(spark, base)
     mix = status_mix(clean)
-    deciles = loan_income_deciles(spark, base)
+    deciles = income_deciles(clean)
     states = loan_state_summary(spark, base)
-    corr = loan_correlation_matrix(spark, base)
-    dens = loan_dti_density(spark, base)
+    corr = correlation_matrix(coded_loans(clean), CORR_VARIABLES)
+    dens = kernel_density(income_bins(clean), "dti", ["bin_no"])
     parts = [
         sec(grade, "status_by_grade", F.lit("grade"), F.col("grade"), F.col("loan_status"), {"n_loans": F.col("n_loans"), "share": F.col("share")}),
         sec(mix, "status_mix", F.col("dimension"), F.col("level"), F.col("loan_status"), {"n_loans": F.col("n_loans"), "share": F.col("share")}),
