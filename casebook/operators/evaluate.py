@@ -2,9 +2,10 @@
 KS, gain and lift, holdout correlation, multi-class confusion.
 
 Cumulative measures need rows in score order. A plain window over the whole
-table would run in one task, so scores in ``[lo, hi]`` are cut into fixed
-value ranges: the counts per range give every range's offset (a small table),
-and rows are ordered only within their own range.
+table would run in one task. ROC counts are first reduced to one row per
+distinct score and ordered within fixed score ranges plus range offsets;
+per-row ranks (gain and lift) use range partitioning on the score and a
+unique tie key, numbering rows within partitions plus partition offsets.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casebook.session import cut_lineage
+
 
 def _ratio(a: Column, b: Column) -> Column:
     return F.try_divide(a.cast("double"), F.nullif(b.cast("double"), F.lit(0.0)))
@@ -126,16 +129,32 @@ def ks_statistic(roc: DataFrame) -> DataFrame:
     return roc.where(F.col("tpr").isNotNull() & F.col("fpr").isNotNull()).agg(best.alias("b")).select("b.ks", "b.threshold")
 
 
-def global_rank(df: DataFrame, score: str, tie: str, lo: float = 0.0, hi: float = 1.0, buckets: int = 1024, name: str = "_rank") -> DataFrame:
-    """1-based rank by descending score, then ascending ``tie``, without a single-task window."""
-    s = F.col(score).cast("double")
-    b = F.least(F.greatest(F.floor((s - F.lit(lo)) / F.lit((hi - lo) / buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    tagged = df.withColumn("_b", b)
-    sizes = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_bn"))
-    w_hi = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
-    offs = sizes.select("_b", F.coalesce(F.sum("_bn").over(w_hi), F.lit(0)).alias("_off"), F.sum("_bn").over(Window.partitionBy()).alias("_n"))
-    w_in = Window.partitionBy("_b").orderBy(F.desc(score), F.asc(tie))
-    return tagged.join(F.broadcast(offs), "_b").withColumn(name, F.col("_off") + F.row_number().over(w_in)).drop("_b", "_off")
+def global_rank(df: DataFrame, score: str, tie: str, name: str = "_rank", partitions: int | None = None) -> DataFrame:
+    """1-based rank by descending score, then ascending ``tie``, without a single-task window.
+
+    Rows are range-partitioned on ``(score desc, tie asc)`` (Spark samples the
+    bounds, and the unique tie key splits runs of equal scores), sorted within
+    each partition, and numbered there; per-partition counts (one row per
+    partition) give each partition's offset. The numbered rows are
+    checkpointed so every use sees the same partitioning. Adds ``name`` and
+    the total row count ``_n``.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.desc(score), F.asc(tie)]
+    numbered = cut_lineage(
+        df.repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    # The id holds the partition in its upper bits and the position below.
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_pn"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offs = sizes.select("_pid", F.coalesce(F.sum("_pn").over(w), F.lit(0)).alias("_off"), F.sum("_pn").over(Window.partitionBy()).alias("_n"))
+    ranked = numbered.join(F.broadcast(offs), "_pid").withColumn(name, F.col("_off") + local + F.lit(1))
+    return ranked.drop("_pid", "_mid", "_off")
 
 
 def ntile_of_rank(rank: Column, n: Column, groups: int) -> Column:
