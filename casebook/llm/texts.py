@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,3 +30,9 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def small_batches(spark: SparkSession) -> None:
     """Hand texts to Python in batches of ``BATCH_ROWS`` rows from now on."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
+def vocabulary_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file from ``folder``, by default that named by ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
