@@ -3,7 +3,7 @@
 Each round points every vertex at the smallest vertex it can see, first among
 its larger neighbours and then among its smaller ones. Chains shrink by a
 constant factor, so the number of rounds grows with the logarithm of the longest
-path. Rounds are cut with reliable checkpoints in the shared folder.
+path. Each round is written to the shared folder.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.session import cut_lineage
+from casebook.session import written
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -21,12 +21,12 @@ def component_roots(edges: DataFrame) -> DataFrame:
     row of its own. Loops, repeated edges and edges with a null end are ignored.
     """
     a, b = F.col("a"), F.col("b")
-    current = cut_lineage(
+    current = written(
         edges.where(a != b).select(F.greatest(a, b).alias("v"), F.least(a, b).alias("w")).distinct()
     )
     mark = _fingerprint(current)
     while True:
-        current = cut_lineage(_point_smaller(_point_larger(current)).distinct())
+        current = written(_point_smaller(_point_larger(current)).distinct())
         before, mark = mark, _fingerprint(current)
         if mark == before:
             return current.select("v", F.col("w").alias("component"))
