@@ -10,6 +10,7 @@ lengths, which need no padding.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from functools import lru_cache
@@ -41,6 +42,7 @@ class WordIds(dict):
 
     def __init__(self, tokenizer_file: bytes):
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
         self.tokenizer = Tokenizer.from_str(tokenizer_file.decode())
 
     def encode(self, text: bytes) -> np.ndarray:
