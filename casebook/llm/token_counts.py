@@ -29,6 +29,14 @@ MAX_KEPT = 500_000
 MAX_KEPT_LENGTH = 100
 
 
+def _keep(known: dict, text: str, counts: array) -> array:
+    if len(text) < MAX_KEPT_LENGTH:
+        if len(known) >= MAX_KEPT:
+            known.clear()
+        known[text] = counts
+    return counts
+
+
 class PrefixCounts(dict):
     """Counts for a BPE vocabulary with byte fallback; keeps those of stretches it has met."""
 
@@ -46,29 +54,25 @@ class PrefixCounts(dict):
             raise ValueError("tokens of this vocabulary join letters to other characters")
 
     def __missing__(self, stretch: str) -> array:
+        ranks, begun, apart = self.ranks, self.begun, self.apart
         last, counts, open_at = [""], array("I", [0]), []
-        for end in range(1, len(stretch) + 1):
-            open_at = [begin for begin in open_at if stretch[begin:end] in self.begun]
-            open_at.append(end - 1)
-            for begin in open_at:
-                token = stretch[begin:end]
-                known = token in self.ranks
-                if (known or begin == end - 1) and self._apart(last[begin], token):
-                    last.append(token)
-                    counts.append(counts[begin] + (1 if known else len(token.encode())))
-                    break
-        if len(stretch) < MAX_KEPT_LENGTH:
-            if len(self) >= MAX_KEPT:
-                self.clear()
-            self[stretch] = counts
-        return counts
-
-    def _apart(self, left: str, right: str) -> bool:
-        pair = left, right
-        if (apart := self.apart.get(pair)) is None:
-            if len(self.apart) >= MAX_KEPT // 2:
-                self.apart.clear()
-            apart = self.apart[pair] = self.merges.adjoin(left, right)
+        for end, sign in enumerate(stretch, 1):
+            open_at = [(begin, part) for begin, old in open_at if (part := old + sign) in begun]
+            open_at.append((end - 1, sign))
+            for begin, token in open_at:
+                known = token in ranks
+                if known or begin == end - 1:
+                    pair = last[begin], token
+                    if apart[pair] if pair in apart else self._apart(pair):
+                        last.append(token)
+                        counts.append(counts[begin] + (1 if known else len(token.encode())))
+                        break
+        return _keep(self, stretch, counts)
+
+    def _apart(self, pair: tuple[str, str]) -> bool:
+        if len(self.apart) >= MAX_KEPT:
+            self.apart.clear()
+        apart = self.apart[pair] = self.merges.adjoin(*pair)
         return apart
 
     def _parts(self, text: str) -> list[array]:
