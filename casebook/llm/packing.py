@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +30,7 @@ END = 2
 # Text bytes of a group; bounds the memory of a task.
 GROUP_BYTES = 16 << 20
 MAX_WORDS = 400_000
+TEXTS_AT_ONCE = 500
 
 SPECIAL = b"<|"
 # Signs after a letter are encoded apart from it.
@@ -45,16 +47,18 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
         self.tokenizer = Tokenizer.from_str(tokenizer_file.decode())
 
-    def encode(self, text: bytes) -> np.ndarray:
-        if SPECIAL not in text:
-            text = text.lower()  # as the tokenizer does, but for its special tokens
-        words = AFTER_WORD.sub(rb" \g<0>", text).split()
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        split = []
+        for text in texts:
+            if SPECIAL not in text:
+                text = text.lower()  # as the tokenizer does, but for its special tokens
+            split.append(AFTER_WORD.sub(rb" \g<0>", text).split())
         if len(self) > MAX_WORDS:
             self.clear()
-        if new := [word for word in set(words) if word not in self]:
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            self.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found, strict=True))
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
+        new = list(set().union(*split).difference(self))
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+        self.update((word, array("I", x.ids).tobytes()) for word, x in zip(new, found, strict=True))
+        return [np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4") for words in split]
 
 
 @lru_cache(2)
@@ -167,7 +171,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: bytes, length: int = LENGTH,
         group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         doc_ids = group.column("doc_id").to_pylist()
         last = np.array([end], "<u4")
-        ids = [np.concatenate([encoder.encode(text.as_py() or b""), last]) for text in group.column("text")]
+        texts = group.column("text").fill_null(b"")
+        slices = (texts.slice(at, TEXTS_AT_ONCE).to_pylist() for at in range(0, len(texts), TEXTS_AT_ONCE))
+        ids = [np.concatenate([found, last]) for part in slices for found in encoder.encode(part)]
         number = group.column("group")[0].as_py() << 32
         rows = []
         for i, pieces in enumerate(pack([len(x) for x in ids], length)):
