@@ -108,7 +108,7 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, neighbours: int = N
             rows = rows[ids[rows] != query_id]
             if len(rows) < neighbours:
                 rows = np.flatnonzero(ids != query_id)
-            scores = vectors[rows] @ own[i]
+            scores = (vectors @ own[i])[rows]  # cheaper than gathering the rows first
             if len(rows) > neighbours:  # everything as near as the last one, so that ties are settled by id
                 kept = scores >= np.partition(scores, -neighbours)[-neighbours]
                 rows, scores = rows[kept], scores[kept]
