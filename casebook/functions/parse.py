@@ -16,7 +16,14 @@ def _col(c: Column | str) -> Column:
 
 def parse_timestamp(c: Column | str, fmt: str) -> Column:
     """Wall-clock timestamp (no zone) in one format; null when it does not match."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
+    # Read as UTC and counted from a zone-free epoch, so the session's zone plays no part.
+    seconds = F.unix_seconds(F.try_to_timestamp(F.concat(_col(c), F.lit(" +0000")), F.lit(f"{fmt} Z")))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
+def start_of_hour(c: Column | str) -> Column:
+    """Start of the clock hour of a zone-free timestamp."""
+    return _col(c) - F.make_dt_interval(mins=F.minute(_col(c)), secs=F.second(_col(c)).cast("decimal(18,6)"))
 
 
 def parse_date(c: Column | str, fmt: str = "dd-MM-yyyy") -> Column:

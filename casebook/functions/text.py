@@ -11,8 +11,8 @@ def _col(c: Column | str) -> Column:
 
 
 def fold_key(c: Column | str) -> Column:
-    """Case- and outer-space-insensitive key: trimmed and upper-cased."""
-    return F.upper(F.trim(_col(c)))
+    """Case- and outer-space-insensitive key: trimmed of all white space and upper-cased."""
+    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
 
 
 def replace_all(c: Column | str, pairs: list[tuple[str, str]]) -> Column:

@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casebook.operators.evaluate import holdout_r2
 from casebook.functions import extract_number, fill_blank, normalize_title, parse_month_year, parse_percent
 from casebook.operators import linear
 from casebook.operators.aggregate import long_breakdown, share_within
@@ -44,8 +45,8 @@ def raw_loans(spark: SparkSession, base: str) -> DataFrame:
     return df.withColumns({c: F.when(F.col(f"`{c}`").isin(*NULL_TOKENS), F.lit(None)).otherwise(F.col(f"`{c}`")) for c in text})
 
 
-def clean_frame(raw: DataFrame, drop: list[str] = ()) -> DataFrame:
-    typed = raw.drop(*[c for c in drop if c not in CLEAN_COLUMNS]).withColumns(
+def clean_frame(raw: DataFrame) -> DataFrame:
+    typed = raw.withColumns(
         {
             "int_rate": parse_percent("int_rate"),
             "revol_util": parse_percent("revol_util"),
@@ -65,12 +66,11 @@ def clean_loans(spark: SparkSession, base: str) -> DataFrame:
 
 
 def loans_clean(spark: SparkSession, base: str) -> DataFrame:
-    """Write the cleaned loans, constant columns dropped, and read the table back."""
-    raw = raw_loans(spark, base)
-    constant = [r["column_name"] for r in constant_columns(raw).collect()]
+    """Write the cleaned loans, without the columns that carry nothing, and read the table back."""
+    clean = clean_loans(spark, base)
     out = new_run_dir(spark, "loans_clean")
-    write_table(clean_frame(raw, constant), out)
-    return spark.read.parquet(out).select(*CLEAN_COLUMNS)
+    write_table(clean, out)
+    return spark.read.schema(clean.schema).parquet(out)
 
 
 def _nulled(c: str) -> str:
@@ -466,11 +466,10 @@ def loan_rate_holdout_r2(spark: SparkSession, base: str, seed: int = 100, ratio:
     scored = test.select("id", F.col("int_rate").alias("actual"), linear.predict(fit, feats).alias("predicted"))
     write_table(scored, f"{out}/predictions")
     pred = spark.read.parquet(f"{out}/predictions")
-    r = pred.agg(F.corr("actual", "predicted").alias("r"), F.count(F.lit(1)).alias("n_test")).first()
+    r = holdout_r2(pred, "actual", "predicted").first()
     n_train = split.where(F.col("split") == "train").count()
     split.unpersist()
-    hr2 = None if r["r"] is None or math.isnan(r["r"]) else float(r["r"]) ** 2
-    return spark.createDataFrame([(n_train, int(r["n_test"]), len(fit.names), hr2)], "n_train bigint, n_test bigint, n_features int, holdout_r2 double")
+    return spark.createDataFrame([(n_train, int(r["n"]), len(fit.names), r["holdout_r2"])], "n_train bigint, n_test bigint, n_features int, holdout_r2 double")
 
 
 # ---------------------------------------------------------------- the whole exploration

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from casebook.functions import fold_key
 from casebook.session import new_run_dir
@@ -245,8 +246,11 @@ def build_enriched_fact(spark: SparkSession, base: str, out_dir: str) -> dict[st
 
 def star_fact_enriched_build(spark: SparkSession, base: str) -> DataFrame:
     """The written wide table: fact lines whose customer and product are known."""
-    paths = build_enriched_fact(spark, base, new_run_dir(spark, "star_fact_enriched"))
-    return spark.read.parquet(paths["joined"]).select(*ENRICHED_COLUMNS)
+    out = new_run_dir(spark, "star_fact_enriched")
+    build_enriched_fact(spark, base, out)
+    enriched = enrich_fact(_fact(spark, base), _customers(spark, base), _products(spark, base)).select(*ENRICHED_COLUMNS)
+    schema = T.StructType([*enriched.schema.fields, T.StructField("outcome", T.StringType())])
+    return spark.read.schema(schema).parquet(out).where("outcome = 'joined'").drop("outcome")
 
 
 STAR_FACT_ENRICHED_BUILD_SQL = """

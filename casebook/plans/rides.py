@@ -55,7 +55,7 @@ def ingest_requests(spark: SparkSession, base: str, out_dir: str) -> dict[str, s
 def ride_requests_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The written clean table of ride requests."""
     paths = ingest_requests(spark, base, new_run_dir(spark, "ride_requests_ingest"))
-    return spark.read.parquet(paths["clean"]).select(*CLEAN_COLUMNS)
+    return spark.read.schema(clean_requests(spark, base).schema).parquet(paths["clean"]).select(*CLEAN_COLUMNS)
 
 
 _RIDE_TS = """coalesce(try_strptime(replace({c}, '-', '/'), '%d/%m/%Y %I:%M:%S %p'),

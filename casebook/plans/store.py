@@ -58,13 +58,8 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"_od": od, "_sd": sd, "reason": F.nullif(reason, F.lit(""))})
 
 
-def ingest_lines(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
-    """Write the clean table partitioned by order month, and the quarantine.
-
-    Re-sent rows are dropped by ``row_id``; reruns overwrite both folders.
-    """
-    parsed = parse_lines(raw_lines(spark, base))
-    clean = (
+def _clean_lines(parsed: DataFrame) -> DataFrame:
+    return (
         parsed.where(F.col("reason").isNull())
         .dropDuplicates(["row_id"])
         .withColumn("order_date", F.col("_od"))
@@ -72,6 +67,15 @@ def ingest_lines(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]
         .withColumn("order_month", F.trunc("_od", "month"))
         .select(*CLEAN_COLUMNS)
     )
+
+
+def ingest_lines(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    """Write the clean table partitioned by order month, and the quarantine.
+
+    Re-sent rows are dropped by ``row_id``; reruns overwrite both folders.
+    """
+    parsed = parse_lines(raw_lines(spark, base))
+    clean = _clean_lines(parsed)
     quarantine = parsed.where(F.col("reason").isNotNull()).dropDuplicates(["row_id"]).drop("_od", "_sd")
     paths = {"clean": f"{out_dir}/clean", "quarantine": f"{out_dir}/quarantine"}
     write_table(clean, paths["clean"], partition_by=["order_month"])
@@ -82,7 +86,8 @@ def ingest_lines(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]
 def store_lines_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Clean store lines, one per row_id, dates typed, partitioned by order month."""
     paths = ingest_lines(spark, base, new_run_dir(spark, "store_lines_ingest"))
-    return spark.read.parquet(paths["clean"]).select(*CLEAN_COLUMNS)
+    schema = _clean_lines(parse_lines(raw_lines(spark, base))).schema
+    return spark.read.schema(schema).parquet(paths["clean"]).select(*CLEAN_COLUMNS)
 
 
 STORE_LINES_INGEST_SQL = """

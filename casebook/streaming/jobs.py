@@ -16,11 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casebook.functions import concat_key, parse_date, parse_ride_time
-from casebook.session import new_run_dir
+from casebook.functions.parse import start_of_hour
+from casebook.session import list_dirs, new_run_dir
 from casebook.sources.tables import FUNDING_ROUNDS, RIDE_REQUESTS, STORE_LINES
 from casebook.streaming.upsert import read_current, start_upsert, use_disk_backed_state
 
 
+def table_source(spark: SparkSession, base: str, name: str) -> tuple[str, str | None]:
+    """Folder to watch for a table, and the pattern of its files if others lie there too."""
+    file = f"{name}.parquet"
+    return (f"{base.rstrip('/')}/{file}", None) if file in list_dirs(spark, base) else (base, file)
+
+
 def stream_source(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if file_glob:
@@ -58,7 +65,8 @@ def run_store_monthly(spark: SparkSession, folder: str, table_dir: str, checkpoi
 def store_sales_stream_monthly(spark: SparkSession, base: str) -> DataFrame:
     """Store lines read as a stream; monthly series totals kept in an upserted table."""
     run = new_run_dir(spark, "store_sales_stream_monthly")
-    out = run_store_monthly(spark, base, f"{run}/table", f"{run}/checkpoint", file_glob="store_lines.parquet")
+    folder, files = table_source(spark, base, "store_lines")
+    out = run_store_monthly(spark, folder, f"{run}/table", f"{run}/checkpoint", file_glob=files)
     return out.select("market_segment", "month", "sales", "quantity", "profit", "n_lines")
 
 
@@ -82,7 +90,7 @@ def hourly_demand(requests: DataFrame) -> DataFrame:
     ts = parse_ride_time("request_timestamp")
     valid = requests.withColumn("_ts", ts).where(F.col("_ts").isNotNull()).dropDuplicates(["request_id"])
     unmet = F.col("status").isin("Cancelled", "No Cars Available")
-    return valid.groupBy(F.date_trunc("hour", F.col("_ts")).cast("timestamp_ntz").alias("window_start"), "pickup_point").agg(
+    return valid.groupBy(start_of_hour("_ts").alias("window_start"), "pickup_point").agg(
         F.count(F.lit(1)).alias("n_requests"), F.count_if(unmet).alias("n_unmet")
     )
 
@@ -97,7 +105,8 @@ def run_ride_demand(spark: SparkSession, folder: str, table_dir: str, checkpoint
 def ride_demand_stream(spark: SparkSession, base: str) -> DataFrame:
     """Ride requests read as a stream; hourly demand and unmet demand per pickup point."""
     run = new_run_dir(spark, "ride_demand_stream")
-    out = run_ride_demand(spark, base, f"{run}/table", f"{run}/checkpoint", file_glob="ride_requests.parquet")
+    folder, files = table_source(spark, base, "ride_requests")
+    out = run_ride_demand(spark, folder, f"{run}/table", f"{run}/checkpoint", file_glob=files)
     return out.select("window_start", "pickup_point", "n_requests", "n_unmet")
 
 
@@ -140,7 +149,8 @@ def run_company_funding(spark: SparkSession, folder: str, table_dir: str, checkp
 def company_funding_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Funding rounds read as a stream; the per-company funding table merged by company key."""
     run = new_run_dir(spark, "company_funding_upsert")
-    out = run_company_funding(spark, base, f"{run}/table", f"{run}/checkpoint", file_glob="funding_rounds.parquet")
+    folder, files = table_source(spark, base, "funding_rounds")
+    out = run_company_funding(spark, folder, f"{run}/table", f"{run}/checkpoint", file_glob=files)
     return out.select("company_permalink", "n_rounds", "n_with_amount", "total_raised", "last_funded")
 
 
