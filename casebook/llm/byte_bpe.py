@@ -25,7 +25,7 @@ from casebook.llm.texts import load_documents, vocabulary_file
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # White space as vocabularies of this kind define it, without the ASCII separators 1C to 1F.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Splits a text into pieces that are encoded on their own.
 PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 MAX_STATES = 400_000
