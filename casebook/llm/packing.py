@@ -10,14 +10,15 @@ lengths, which need no padding.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
-from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,41 +30,59 @@ LENGTH = 4096
 END = 2
 # Text bytes of a group; bounds the memory of a task.
 GROUP_BYTES = 16 << 20
-MAX_WORDS = 400_000
-TEXTS_AT_ONCE = 500
-
-SPECIAL = b"<|"
-# Signs after a letter are encoded apart from it.
-AFTER_WORD = re.compile(rb"[.,*$&#%](?<=[a-z].)")
+# Texts of these characters alone are split by SPLIT; others, and those that may hold
+# special tokens, are left to the tokenizer library.
+PLAIN = re.compile(r"[\t-\r -~¡-¬®-ÿ–—‘’“”…]*")
+SPECIAL = "<|"
+# Pieces that end a word without white space between them.
+SPLIT = re.compile(r"'(?:[stmd]|re|ve|ll)|[0-9²³¹¼½¾]|[^\s0-9²³¹¼½¾a-zªµºß-öø-ÿ]+")
+BREAKS = "\t\n\v\f\r"
+WORD_END = "</w>"
 
 Piece = tuple[int, int, int]  # document, first id, number of ids
 
 
-class WordIds(dict):
-    """Ids of words between white space, which the tokenizer encodes on their own."""
+class WordEncoder:
+    """Ids of a lower-casing BPE vocabulary whose tokens mark where a word ends.
+
+    The space after a word stands for its end mark. Merging it with the last byte first
+    makes the vocabulary one of plain bytes, which is encoded a whole text at a time.
+    """
 
     def __init__(self, tokenizer_file: bytes):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
         self.tokenizer = Tokenizer.from_str(tokenizer_file.decode())
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = []
-        for text in texts:
-            if SPECIAL not in text:
-                text = text.lower()  # as the tokenizer does, but for its special tokens
-            split.append(AFTER_WORD.sub(rb" \g<0>", text).split())
-        if len(self) > MAX_WORDS:
-            self.clear()
-        new = list(set().union(*split).difference(self))
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.update((word, array("I", x.ids).tobytes()) for word, x in zip(new, found, strict=True))
-        return [np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4") for words in split]
+        model = json.loads(tokenizer_file)["model"]
+        if model["end_of_word_suffix"] != WORD_END:
+            raise ValueError(f"the vocabulary does not mark word ends by {WORD_END}")
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as their own character
+        hidden = sorted(set(range(256)).difference(shown))
+        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+        def plain(token: str) -> bytes:
+            return bytes(map(byte.__getitem__, token.removesuffix(WORD_END))) + b" " * token.endswith(WORD_END)
+
+        single = [bytes([b]) for b in range(256)]
+        merged = (plain(a) + plain(b) for a, b in model["merges"])
+        ranks = {token: i for i, token in enumerate(dict.fromkeys([*single, *(b + b" " for b in single), *merged]))}
+        self.ids = np.zeros(len(ranks), "<u4")
+        for token, number in model["vocab"].items():
+            if not token.startswith(SPECIAL):
+                self.ids[ranks[plain(token)]] = number
+        self.words = tiktoken.Encoding("words", pat_str="[^ ]+ ?", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        if SPECIAL in text or not PLAIN.fullmatch(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        text = SPLIT.sub(r" \g<0> ", text.lower())
+        for sign in BREAKS:
+            text = text.replace(sign, " ")
+        return self.ids[self.words.encode_to_numpy(text + " ", disallowed_special=())]
 
 
 @lru_cache(2)
-def word_ids(tokenizer_file: bytes) -> WordIds:
-    return WordIds(tokenizer_file)
+def word_encoder(tokenizer_file: bytes) -> WordEncoder:
+    return WordEncoder(tokenizer_file)
 
 
 class FreeRoom:
@@ -167,13 +186,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: bytes, length: int = LENGTH,
     names = [field.split()[0] for field in PIECES.split(", ")]
 
     def run(group: pa.Table) -> pa.Table:
-        encoder = word_ids(shared.value)
+        encoder = word_encoder(shared.value)
         group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         doc_ids = group.column("doc_id").to_pylist()
-        last = np.array([end], "<u4")
-        texts = group.column("text").fill_null(b"")
-        slices = (texts.slice(at, TEXTS_AT_ONCE).to_pylist() for at in range(0, len(texts), TEXTS_AT_ONCE))
-        ids = [np.concatenate([found, last]) for part in slices for found in encoder.encode(part)]
+        ids = [np.append(encoder.encode(text.as_py() or ""), np.uint32(end)) for text in group.column("text")]
         number = group.column("group")[0].as_py() << 32
         rows = []
         for i, pieces in enumerate(pack([len(x) for x in ids], length)):
@@ -185,9 +201,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: bytes, length: int = LENGTH,
         kinds = [pa.int64()] * 7 + [pa.binary()]
         return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"), "doc_id", F.col("text").cast("binary").alias("text")
-    )
+    dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"), "doc_id", "text")
     return dealt.groupBy("group").applyInArrow(run, PIECES)
 
 
