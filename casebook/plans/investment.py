@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from casebook.functions import first_token, repair_na_zero
 from casebook.operators.aggregate import top_n, top_n_per_group
 from casebook.operators.profile import candidate_keys
-from casebook.session import new_run_dir
-from casebook.sources import SECTOR_COLUMNS, load_table, read_csv, write_csv
+from casebook.session import new_run_dir, written
+from casebook.sources import SECTOR_COLUMNS, load_table, write_csv
 from casebook.sources.tables import FUNDING_ROUNDS
 
 VENTURE = "venture"
@@ -56,19 +55,15 @@ def master_frame(r: DataFrame, c: DataFrame) -> DataFrame:
     return r.join(c.withColumnRenamed("permalink", "company_permalink"), "company_permalink", "left").select(*MASTER_COLUMNS)
 
 
-def build_master(spark: SparkSession, base: str, out_dir: str) -> str:
-    """Write the master table as CSV (header, quoted, nulls as NA); reruns overwrite."""
-    write_csv(master_frame(rounds(spark, base), companies(spark, base)), out_dir)
-    return out_dir
-
-
 def funding_master_build(spark: SparkSession, base: str) -> DataFrame:
-    """The written master table, read back from its CSV files."""
-    path = build_master(spark, base, new_run_dir(spark, "funding_master"))
-    schema = T.StructType(
-        [T.StructField(n, T.DoubleType() if n == "raised_amount_usd" else T.StringType(), True) for n in MASTER_COLUMNS]
-    )
-    return read_csv(spark, path, schema=schema)
+    """The master table, also written as CSV (header, quoted, nulls as NA).
+
+    The result comes from a typed copy: CSV cannot tell a company named ``NA`` from a
+    missing one.
+    """
+    master = written(master_frame(rounds(spark, base), companies(spark, base)))
+    write_csv(master, new_run_dir(spark, "funding_master"))
+    return master
 
 
 FUNDING_MASTER_BUILD_SQL = """
@@ -121,6 +116,12 @@ def type_means(r: DataFrame, types: list[str] = CANDIDATE_TYPES) -> DataFrame:
     return per.withColumn("chosen", chosen)
 
 
+def chosen_type(means: DataFrame) -> str | None:
+    """The type within the bounds that has the most rounds, or None if no type is."""
+    first = means.where("chosen").orderBy(F.desc("n_rounds"), "funding_round_type").first()
+    return first["funding_round_type"] if first else None
+
+
 def funding_type_choice(spark: SparkSession, base: str) -> DataFrame:
     """Mean round size of four funding types, and which lie strictly within 5-15 million."""
     return type_means(rounds(spark, base))
@@ -136,14 +137,14 @@ GROUP BY 1
 
 # ---------------------------------------------------------------- countries
 
-def country_totals(r: DataFrame, c: DataFrame, round_type: str = VENTURE) -> DataFrame:
-    v = r.where((F.col("funding_round_type") == round_type) & F.col("raised_amount_usd").isNotNull())
+def country_totals(r: DataFrame, c: DataFrame, round_type: str | None = VENTURE) -> DataFrame:
+    v = r.where((F.col("funding_round_type") == F.lit(round_type)) & F.col("raised_amount_usd").isNotNull())
     cc = c.where(F.col("country_code").isNotNull()).select(F.col("permalink").alias("company_permalink"), "country_code")
     return v.join(cc, "company_permalink").groupBy("country_code").agg(F.sum("raised_amount_usd").alias("total_amount"))
 
 
-def top_countries(r: DataFrame, c: DataFrame, n: int = 9) -> DataFrame:
-    ranked = top_n(country_totals(r, c), [F.desc("total_amount"), F.asc("country_code")], n)
+def top_countries(r: DataFrame, c: DataFrame, n: int = 9, round_type: str | None = VENTURE) -> DataFrame:
+    ranked = top_n(country_totals(r, c, round_type), [F.desc("total_amount"), F.asc("country_code")], n)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "country_code", "total_amount")
 
 
@@ -237,12 +238,12 @@ FROM c LEFT JOIN m ON lower(c.primary_category) = m.cat
 """
 
 
-def qualifying_rounds(spark: SparkSession, base: str) -> DataFrame:
-    """Venture rounds strictly within 5-15 million in the top three English countries, with sectors."""
+def qualifying_rounds(spark: SparkSession, base: str, round_type: str | None = VENTURE) -> DataFrame:
+    """Rounds of one type strictly within 5-15 million in the top three English countries, with sectors."""
     r = rounds(spark, base)
     c = companies(spark, base)
-    countries = english_countries(top_countries(r, c)).select("country_code")
-    v = r.where((F.col("funding_round_type") == VENTURE) & (F.col("raised_amount_usd") > LOW) & (F.col("raised_amount_usd") < HIGH))
+    countries = english_countries(top_countries(r, c, round_type=round_type)).select("country_code")
+    v = r.where((F.col("funding_round_type") == F.lit(round_type)) & (F.col("raised_amount_usd") > LOW) & (F.col("raised_amount_usd") < HIGH))
     # At most three countries: a broadcast semi-join with a fixed bound.
     comp = c.join(F.broadcast(countries), "country_code", "left_semi").select("permalink", "name", "country_code")
     sectors = main_sectors(c, load_table(spark, base, "sector_map")).where(F.col("main_sector").isNotNull())
@@ -335,7 +336,8 @@ WHERE k = 1
 def investment_funnel(spark: SparkSession, base: str) -> DataFrame:
     """The funnel from raw rounds to type, countries, sectors and top companies.
 
-    ``(step, item, detail, metric, value)`` in one long table.
+    ``(step, item, detail, metric, value)`` in one long table. Countries, sectors and
+    companies are those of the chosen type; without one these steps have no rows.
     """
 
     def step(df: DataFrame, name: str, item: str, detail: str | None, metrics: list[str]) -> DataFrame:
@@ -348,9 +350,11 @@ def investment_funnel(spark: SparkSession, base: str) -> DataFrame:
         ).select("step", "item", "detail", "m.metric", "m.value")
 
     r, c = rounds(spark, base), companies(spark, base)
-    types = type_means(r).withColumn("chosen", F.col("chosen").cast("int"))
-    top9 = top_countries(r, c)
-    q = qualifying_rounds(spark, base)
+    means = type_means(r)
+    kind = chosen_type(means)
+    types = means.withColumn("chosen", F.col("chosen").cast("int"))
+    top9 = top_countries(r, c, round_type=kind)
+    q = qualifying_rounds(spark, base, kind)
     summary = sector_summary(q)
     sectors = top_sectors(summary)
     parts = [

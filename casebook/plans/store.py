@@ -240,13 +240,13 @@ WHERE rank <= 3
 def approx_distinct_customers_by_market(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Sketched distinct customers per market and month, with exact line counts.
 
-    The sketch is mergeable and fixed-size, so the per-group state stays small
-    whatever the number of customers.
+    Re-sent lines go first: an exact distinct count beside the sketch would carry
+    one sketch for every line through the shuffle.
     """
-    lines = with_order_month(raw_lines(spark, base))
+    lines = with_order_month(distinct_lines(spark, base))
     return lines.groupBy("market", "month").agg(
         F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-        F.count_distinct("row_id").alias("n_lines"),
+        F.count("row_id").alias("n_lines"),
     )
 
 

@@ -65,6 +65,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("nullValue", "NA")
         .option("quoteAll", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions import repair_na_zero
 from casebook.plans import investment as inv
+from casebook.sources import load_table
 from casebook.streaming.jobs import company_funding_totals
 from tests.oracle import assert_same
 
@@ -46,6 +47,28 @@ def test_funnel_has_every_step(spark, sf_dir):
     assert steps == {"funding_type", "top_countries", "english_countries", "country_sectors", "top_sectors", "top_companies"}
 
 
+def test_funnel_follows_the_chosen_type(spark, sf_dir, tmp_path):
+    # Made up: angel rounds of 10 million, all others too large.
+    amount = F.when(F.col("funding_round_type") == "angel", 1e7).otherwise(5e7)
+    load_table(spark, sf_dir, "funding_rounds").withColumn("raised_amount_usd", amount).write.parquet(f"{tmp_path}/funding_rounds.parquet")
+    for name in ("companies", "sector_map"):
+        load_table(spark, sf_dir, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = inv.investment_funnel(spark, str(tmp_path)).where("step = 'top_countries' AND metric = 'total_amount'").collect()
+    r, c = inv.rounds(spark, str(tmp_path)), inv.companies(spark, str(tmp_path))
+    angel = {x["country_code"]: x["total_amount"] for x in inv.country_totals(r, c, "angel").collect()}
+    assert found and all(angel[x["item"]] == x["value"] for x in found)
+
+
+def test_master_keeps_text_as_it_is(spark, sf_dir, tmp_path):
+    # Made-up names that a text file could change.
+    names = F.element_at(F.array(*map(F.lit, [" Foo ", "NA", "two\nlines", 'a "b", c'])), F.pmod(F.hash("permalink"), F.lit(4)) + 1)
+    load_table(spark, sf_dir, "companies").withColumn("name", names).write.parquet(f"{tmp_path}/companies.parquet")
+    load_table(spark, sf_dir, "funding_rounds").write.parquet(f"{tmp_path}/funding_rounds.parquet")
+    master = inv.funding_master_build(spark, str(tmp_path))
+    assert master.count() == inv.rounds(spark, sf_dir).count()
+    assert {x[0] for x in master.select("name").distinct().collect()} >= {" Foo ", "NA", "two\nlines", 'a "b", c'}
+
+
 def test_company_funding_counts_a_round_once(spark):
     r = spark.createDataFrame(
         [("a", "r1", "10-01-2010", 5.0), ("a", "r1", "10-01-2010", 5.0), ("a", "r2", "bad", None), ("b", "r3", "01-02-2011", 1.0)],
