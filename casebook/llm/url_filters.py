@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Most path steps that an entry can name after its host.
-PATH_STEPS = 3
-
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """``(pattern, list, valid_from, valid_to)`` from ``entries(pattern, list, changed, active)``.
@@ -34,8 +31,13 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
 
 
-def url_patterns(url: Column) -> Column:
-    """All patterns that can match a URL: its host, parent domains, and paths under its host.
+def most_steps(entries: DataFrame) -> int:
+    """The greatest number of path steps that an entry names after its host."""
+    return entries.agg(F.max(F.size(F.split("pattern", "/")) - 1)).first()[0] or 0
+
+
+def url_patterns(url: Column, most: int) -> Column:
+    """All patterns that can match a URL: its host, parent domains, and paths of up to ``most`` steps under its host.
 
     ``https://www.a.example.com/x/y?q`` gives ``www.a.example.com``, ``a.example.com``,
     ``example.com``, ``com``, ``www.a.example.com/x`` and ``www.a.example.com/x/y``.
@@ -46,7 +48,7 @@ def url_patterns(url: Column) -> Column:
     domains = F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
-    steps = F.filter(F.slice(F.split(rest, "/"), 2, PATH_STEPS), lambda step: step != "")
+    steps = F.slice(F.filter(F.slice(F.split(rest, "/"), 2, F.length(rest) + 1), lambda step: step != ""), 1, most)
     paths = F.transform(
         F.filter(F.sequence(F.lit(0), F.size(steps)), lambda i: i > 0),
         lambda i: F.concat_ws("/", host, F.array_join(F.slice(steps, 1, i), "/")),
@@ -62,7 +64,7 @@ def filter_fetches(fetches: DataFrame, entries: DataFrame) -> DataFrame:
     at one time count as one; other columns are ignored.
     """
     fetches = fetches.select("page_id", "url", "fetched").distinct()
-    keys = fetches.select("page_id", "url", "fetched", F.explode(url_patterns(F.col("url"))).alias("pattern"))
+    keys = fetches.select("page_id", "url", "fetched", F.explode(url_patterns(F.col("url"), most_steps(entries))).alias("pattern"))
     held = (F.col("fetched") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched") < F.col("valid_to")))
     matched = keys.join(validity_intervals(entries), "pattern").where(held)
     nothing = F.lit(None).cast("string")
