@@ -1,25 +1,29 @@
 """Personal data: patterns, and a skip-chain conditional random field that completes them.
 
 Patterns find e-mail and IP addresses, payment cards and phone numbers. People write
-the same number or name again in forms that no pattern accepts. The random field
-labels all tokens that could be personal data: neighbours in the text share a
-potential, and so do tokens that repeat each other at any distance. Loopy message
-passing then spreads what the patterns are sure of over the whole document.
+the same number or name again in forms that no pattern accepts, or only in such a
+form. The random field labels all tokens that could be personal data: numbers as long
+as a phone number, tokens with an at sign, and whatever repeats a match. Their form and
+the words around them have a potential, neighbours in the text share one, and so do
+tokens that repeat each other at any distance. Loopy message passing then spreads what
+the patterns are sure of over the whole document.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm.spans import Span, describe_spans, free_of
+from casebook.llm.spans import Span, describe_spans
 from casebook.llm.texts import load_documents
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -27,6 +31,10 @@ LABELS = ["other", *KINDS]
 # Potentials are estimated on about this many texts.
 SAMPLE = 20_000
 ROUNDS = 8
+# Most that form and words together say for or against a label; less than a repetition says.
+EVIDENCE = 2.0
+# Words that stand beside fewer tokens of the sample say nothing.
+LEAST_SEEN = 5
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # Starting only where a run of digits starts keeps long runs linear and changes no match.
@@ -35,6 +43,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TOKEN = re.compile(r"[+(]?[A-Za-z0-9](?:[A-Za-z0-9@._%+/()-]*[A-Za-z0-9])?")
 _NUMBER = re.compile(r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9])+")
+_BEFORE = re.compile(r"([^\W\d_]+)[\W_]*$")
+_AFTER = re.compile(r"[\W_]*([^\W\d_]+)")
 
 
 def luhn(digits: str) -> bool:
@@ -74,16 +84,30 @@ def pattern_spans(text: str) -> list[Span]:
 
 @dataclass
 class Field:
-    """Potentials by a token's form, between neighbours, and between repeated tokens."""
+    """Potentials by a token's form and the words around it, between neighbours, and between repeated tokens."""
 
-    forms: dict[str, np.ndarray] = field(default_factory=dict)
+    signs: dict[str, np.ndarray] = field(default_factory=dict)
     near: np.ndarray = field(default_factory=lambda: np.zeros((5, 5)))
     same: float = 4.0
 
 
-def _form(token: str) -> str:
+def _signs(text: str, start: int, end: int) -> list[str]:
+    """What a token's form and the words around it are; a leading plus is left out, as other spellings lack it."""
+    token = text[start:end]
     digits = sum(map(str.isdigit, token))
-    return f"{min(digits, 20) // 3}{'@' in token}{token[0] == '+'}{token.count('.') == 3}"
+    found = [f"form:{min(digits, 20) // 3}{'@' in token}{token.count('.') == 3}"]
+    for side, word in (("before", _BEFORE.search(text[max(start - 30, 0) : start])), ("after", _AFTER.match(text[end : end + 30]))):
+        if word:
+            found.append(f"{side}:{word[1].lower()}")
+    return found
+
+
+def _could_be(token: str) -> list[int]:
+    """Labels that a token may have without repeating a match; cards and IP addresses all match their pattern."""
+    if "@" in token[1:-1]:
+        return [LABELS.index("email")]
+    number = len(token) >= 9 and 9 <= sum(map(str.isdigit, token)) <= 15 and not any(map(str.isalpha, token))
+    return [LABELS.index("phone")] if number else []
 
 
 def _repeats(token: str) -> str:
@@ -92,31 +116,47 @@ def _repeats(token: str) -> str:
     return digits[-8:] if len(digits) >= 8 else token.partition("@")[0].lower()
 
 
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether a token is no part of a longer word, such as the digits in a hexadecimal string."""
+    return not any(map(str.isalnum, text[max(start - 1, 0) : start] + text[end : end + 1]))
+
+
 def candidates(text: str, base: list[Span]) -> list[tuple[int, int, int]]:
-    """``(start, end, label)`` of all tokens that repeat a base span, and of these spans."""
+    """``(start, end, label)`` of all tokens that could be personal data or repeat a base span, and of these spans."""
     keys = {_repeats(text[a:b]) for _, a, b in base}
     keys = {key for key in keys if len(key) >= 5}
-    spans = [(a, b, LABELS.index(kind)) for kind, a, b in base]
-    same = [("", *m.span()) for pattern in (_NUMBER, _TOKEN) for m in pattern.finditer(text) if _repeats(m.group()) in keys]
-    free = free_of(same, base)
-    chosen: list[Span] = []
-    for span in sorted(free, key=lambda s: (s[1], -s[2])):
-        if not chosen or span[1] >= chosen[-1][2]:
-            chosen.append(span)
-    return sorted(spans + [(a, b, 0) for _, a, b in chosen])
+    spans = sorted((a, b, LABELS.index(kind)) for kind, a, b in base)
+    starts = [a for a, _, _ in spans]
+    ends = list(accumulate((b for _, b, _ in spans), max))
+    found = []
+    for pattern in (_NUMBER, _TOKEN):
+        for m in pattern.finditer(text):
+            if _could_be(m[0]) and _stands_alone(text, *m.span()) or keys and _repeats(m[0]) in keys:
+                before = bisect_left(starts, m.end())
+                if not before or ends[before - 1] <= m.start():
+                    found.append(m.span())
+    chosen: list[tuple[int, int, int]] = []
+    for start, end in sorted(found, key=lambda s: (s[0], -s[1])):
+        if not chosen or start >= chosen[-1][1]:
+            chosen.append((start, end, 0))
+    return sorted(spans + chosen)
 
 
 def label_tokens(text: str, tokens: list[tuple[int, int, int]], model: Field) -> np.ndarray:
     """Probability of each label for each token, by loopy message passing."""
     own = np.zeros((len(tokens), len(LABELS)))
     last: dict[str, int] = {}
+    vouched = {_repeats(text[a:b]) for a, b, label in tokens if label}
     edges = [(i, i + 1, False) for i in range(len(tokens) - 1)]
     for i, (start, end, label) in enumerate(tokens):
         word = text[start:end]
-        own[i] = model.forms.get(_form(word), 0)
+        key = _repeats(word)
+        said = sum((model.signs[sign] for sign in _signs(text, start, end) if sign in model.signs), model.signs.get("all", np.zeros(len(LABELS))))
+        own[i] = np.clip(said - said[0], -EVIDENCE, EVIDENCE)
         if label:
             own[i, label] += 12  # a pattern vouches for it
-        key = _repeats(word)
+        elif key not in vouched:
+            own[i, [k for k in range(1, len(LABELS)) if k not in _could_be(word)]] = -12
         if key in last:
             edges.append((last[key], i, True))
         last[key] = i
@@ -147,8 +187,6 @@ def _normal(scores: np.ndarray) -> np.ndarray:
 def find_personal_data(text: str, model: Field) -> tuple[list[Span], list[Span]]:
     """Spans of the patterns, and those that the random field adds."""
     base = pattern_spans(text)
-    if not base:
-        return base, []
     tokens = candidates(text, base)
     if len(tokens) == len(base):
         return base, []
@@ -158,7 +196,10 @@ def find_personal_data(text: str, model: Field) -> tuple[list[Span], list[Span]]
 
 
 def train_field(docs: DataFrame) -> Field:
-    """Estimate the potentials from what the patterns find in a sample of the texts."""
+    """Estimate the potentials from a sample of the texts.
+
+    A token has the label of the match that it is or repeats, and else counts as other.
+    """
     n = docs.count()
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
 
@@ -167,23 +208,28 @@ def train_field(docs: DataFrame) -> Field:
         for batch in batches:
             for text in batch.column("text"):
                 text = text.as_py() or ""
-                labels = [(a, LABELS.index(kind), _form(text[a:b])) for kind, a, b in sorted(pattern_spans(text), key=lambda s: s[1])]
-                seen.update(f"form {form} {label}" for _, label, form in labels)
-                seen.update(f"near {x[1]} {y[1]}" for x, y in zip(labels, labels[1:]))
+                tokens = candidates(text, pattern_spans(text))
+                known = {_repeats(text[a:b]): label for a, b, label in tokens if label}
+                labels = [label or known.get(_repeats(text[a:b]), 0) for a, b, label in tokens]
+                for (a, b, _), label in zip(tokens, labels, strict=True):
+                    seen.update(f"{sign} {label}" for sign in ["all", *_signs(text, a, b)])
+                seen.update(f"near {x} {y}" for x, y in zip(labels, labels[1:]))
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["what", "n"])
 
     sample = docs.select("text").where(chance < SAMPLE / max(n, 1))
     rows = sample.mapInArrow(count, "what string, n long").groupBy("what").agg(F.sum("n").alias("n")).collect()
     model, near = Field(), np.ones((len(LABELS), len(LABELS)))
+    counts: dict[str, np.ndarray] = {"all": np.zeros(len(LABELS))}
     for what, n in rows:
-        group, x, y = what.split()
-        if group == "form":
-            model.forms.setdefault(x, np.ones(len(LABELS)))[int(y)] += n
+        sign, *labels = what.split(" ")
+        if sign == "near":
+            near[int(labels[0]), int(labels[1])] += n
         else:
-            near[int(x), int(y)] += n
-    model.forms = {form: np.log(counts / counts.sum()) for form, counts in model.forms.items()}
-    for counts in model.forms.values():
-        counts[0] = counts[1:].max() - 1  # the sample can't say how often such a form is something else
+            counts.setdefault(sign, np.zeros(len(LABELS)))[int(labels[0])] += n
+    share = (counts["all"] + 1) / (counts["all"] + 1).sum()
+    # Each sign says how much likelier it makes a label than that label is among all tokens.
+    model.signs = {sign: np.log((n + share) / (n.sum() + 1) / share) for sign, n in counts.items() if n.sum() >= LEAST_SEEN}
+    model.signs["all"] = np.log(share)
     model.near = 0.1 * np.log(near / near.mean())
     return model
 
