@@ -24,14 +24,14 @@ BITS = 15
 TEXTS_PER_LANGUAGE = 1200
 UNKNOWN = "und"
 
-_LETTER = np.array([chr(i).isalpha() for i in range(1 << 16)])
+_LETTER = np.array([chr(i).isalpha() for i in range(0x110000)])
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-grams of a text and how often each occurs; none if it has no letter."""
     signs = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)
-    letter = _LETTER[np.minimum(signs, 0xFFFF)] | (signs > 0xFFFF)
+    letter = _LETTER[signs]
     if not letter.any():
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     signs = np.where(letter, signs, 32).astype(np.uint64)
