@@ -21,7 +21,7 @@ from casebook.llm.texts import load_documents
 KINDS = ["assign", "access", "hex"]
 ADDED = "random"
 ORDER = [*KINDS, ADDED]
-# The chains are trained on about this many texts.
+# Ordinary words are taken from about this many texts, secrets from all.
 SAMPLE = 20_000
 # Least length of a string, and least mean gain a character in favour of randomness.
 LENGTH, MARGIN = 20, 0.5
@@ -68,19 +68,19 @@ def train_chains(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros((2, 128 * 128), np.int64)
         for batch in batches:
-            for text in batch.column("text"):
+            for text, sampled in zip(batch.column("text"), batch.column("sampled").to_pylist(), strict=True):
                 text = text.as_py() or ""
                 spans = pattern_spans(text)
                 secret = [re.split(r"[:=]\s*[\"']?", text[a:b], maxsplit=1)[-1] for _, a, b in spans]
-                for kind, words in enumerate((_WORD.findall(text), secret)):
+                for kind, words in enumerate((_WORD.findall(text) if sampled else [], secret)):
                     if words:
                         codes = _codes(" ".join(words)).astype(np.int64)
                         pairs[kind] += np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128)
         kind, pair = np.nonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(pair), pa.array(pairs[kind, pair])], ["kind", "pair", "n"])
 
-    sample = docs.select("text").where(chance < SAMPLE / max(n, 1))
-    rows = sample.mapInArrow(count, "kind long, pair long, n long").groupBy("kind", "pair").agg(F.sum("n").alias("n")).collect()
+    texts = docs.select("text", (chance < SAMPLE / max(n, 1)).alias("sampled"))
+    rows = texts.mapInArrow(count, "kind long, pair long, n long").groupBy("kind", "pair").agg(F.sum("n").alias("n")).collect()
     pairs = np.full((2, 128, 128), 0.5)
     for kind, pair, count_ in rows:
         pairs[kind, pair // 128, pair % 128] += count_
