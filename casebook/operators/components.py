@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.session import written
+from casebook.session import discard, written
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     )
     mark = _fingerprint(current)
     while True:
-        current = written(_point_smaller(_point_larger(current)).distinct())
+        last, current = current, written(_point_smaller(_point_larger(current)).distinct())
+        discard(last)
         before, mark = mark, _fingerprint(current)
         if mark == before:
             return current.select("v", F.col("w").alias("component"))

@@ -11,12 +11,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.casebook.outputDir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Folders that ``written`` made in this process, by the table that reads them.
+_steps: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "casebook") -> SparkSession:
     """A session with adaptive execution on, the UI off and UTC wall clock."""
@@ -77,7 +81,22 @@ def written(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared folder and read back, for steps that several others use."""
     path = f"{shared_dir(df.sparkSession)}/steps/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    step = df.sparkSession.read.schema(df.schema).parquet(path)
+    _steps[step] = path
+    return step
+
+
+def discard(*steps: DataFrame) -> None:
+    """Remove the files behind results of ``written`` that nothing reads any more.
+
+    Tables that ``written`` didn't return in this process keep theirs.
+    """
+    for step in steps:
+        path = _steps.pop(step, None)
+        if path:
+            spark = step.sparkSession
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def local_path(path: str) -> str:
