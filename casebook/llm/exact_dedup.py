@@ -72,11 +72,19 @@ def _text_key(digest: str) -> list[Column]:
 
 
 def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
-    """``docs`` with one row for each text: that with the largest ``doc_id``."""
-    kept = exact_duplicates(docs, salts).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text"))
-    named = docs.withColumn("_digest", sha256_hex(ascii_lower(F.coalesce(F.col("text"), F.lit("")))))
-    matches = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_text"))
-    return named.join(kept, matches, "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    """``docs`` with one row for each text: that with the largest ``doc_id``.
+
+    A null text counts as empty. A row without an id stays only when no row of its
+    text has one. Of rows that repeat both id and text, one stays. All columns are
+    kept, whatever their names.
+    """
+    key = ["id", "has_id", "digest"]
+    named = [F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("doc_id").isNotNull().alias("has_id")]
+    kept = exact_duplicates(docs, salts).where("kept").select(*named, F.col("text_sha256").alias("digest"))
+    digest = sha256_hex(ascii_lower(F.coalesce("text", F.lit(""))))
+    rows = docs.select(*named, digest.alias("digest"), F.struct("*").alias("row"))
+    # The same plain columns in both steps, so that the texts are shuffled once.
+    return rows.join(kept, key, "left_semi").dropDuplicates(key).select("row.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

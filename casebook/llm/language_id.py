@@ -140,22 +140,23 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     return fit(sorted(samples, key=lambda x: (x[0], x[1].tobytes(), x[2].tobytes())), idf)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, into: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the probability of that language.
 
     Texts without a letter, empty and null texts get ``und`` and score 0, as do
-    all texts if the model has seen no label.
+    all texts if the model has seen no label. ``into`` names the two columns, which
+    replace columns of these names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = [name for name in docs.columns if name not in ("lang_pred", "score")]
+    names = [name for name in docs.columns if name not in into]
     fields = [docs.schema[name] for name in names]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", lang_pred string, score double"
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + f", `{into[0]}` string, `{into[1]}` double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shared.value.predict(text.as_py()) for text in batch.column("text")]
             columns = [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*names, *into])
 
     return docs.select(*names).mapInArrow(run, schema)
 
@@ -170,6 +171,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """``docs`` without texts whose language can't be told with probability ``least``."""
-    found = identify_languages(docs, train_language_model(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*docs.columns)
+    """``docs`` without texts whose language can't be told with probability ``least``.
+
+    Null and empty texts and those without a letter go. If no row has a language
+    label, there is nothing to learn from, and an error says so.
+    """
+    model = train_language_model(docs)
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("no row has both a text and a language in column lang to learn from")
+    longest = max(map(len, docs.columns))
+    language, score = "language".ljust(longest + 1, "_"), "score".ljust(longest + 1, "_")  # names that no column has
+    found = identify_languages(docs, model, (language, score))
+    return found.where((F.col(language) != UNKNOWN) & (F.col(score) >= least)).select(*docs.columns)

@@ -181,7 +181,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: bytes, length: int = LENGTH,
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer_file)
-    size = docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     groups = 1 + size // GROUP_BYTES
     names = [field.split()[0] for field in PIECES.split(", ")]
 
@@ -201,7 +201,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: bytes, length: int = LENGTH,
         kinds = [pa.int64()] * 7 + [pa.binary()]
         return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"), "doc_id", "text")
+    # The partition's number spreads rows that repeat very often.
+    dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(groups)).alias("group"), "doc_id", "text")
     return dealt.groupBy("group").applyInArrow(run, PIECES)
 
 

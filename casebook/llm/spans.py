@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +19,9 @@ def joined(spans: list[Span]) -> str:
 
 def free_of(spans: list[Span], taken: list[Span]) -> list[Span]:
     """Those of ``spans`` that overlap none of ``taken``."""
-    return [s for s in spans if all(s[2] <= t[1] or t[2] <= s[1] for t in taken)]
+    taken = sorted(taken, key=lambda t: t[1])
+    starts, reach = [t[1] for t in taken], [0, *accumulate((t[2] for t in taken), max)]
+    return [s for s in spans if reach[bisect_left(starts, s[2])] <= s[1]]
 
 
 def describe_spans(docs: DataFrame, kinds: list[str], load: Callable, order: Callable[[Span], tuple]) -> DataFrame:
