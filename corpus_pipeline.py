@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casebook.llm import exact_dedup, jaccard_join, language_id, packing, personal_data
 from casebook.llm.texts import small_batches, vocabulary_file
-from casebook.session import written
+from casebook.session import discard, written
 from casebook.sources import load_table
 
 
@@ -55,5 +55,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table; each stage's result is written before the next."""
     docs = load_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = written(stage(spark, docs, sf_dir))
+        last, docs = docs, written(stage(spark, docs, sf_dir))
+        discard(last)
     return STAGES[-1][1](spark, docs, sf_dir)
