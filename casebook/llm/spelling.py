@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,7 +123,7 @@ def _group_begins(keys: pa.Table) -> np.ndarray:
     fresh = np.zeros(len(keys), bool)
     fresh[:1] = True
     for column in keys.columns:
-        fresh[1:] |= pa.compute.not_equal(column.slice(1), column.slice(0, max(0, len(column) - 1))).to_numpy()
+        fresh[1:] |= pc.not_equal(column.slice(1), column.slice(0, max(0, len(column) - 1))).to_numpy()
     return np.flatnonzero(fresh)
 
 
