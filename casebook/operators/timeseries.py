@@ -45,15 +45,15 @@ def monthly_series(
     everything = Window.partitionBy()
     agg = agg.withColumn("_first", F.min(month).over(everything)).withColumn("_last", F.max(month).over(everything))
     if fill_gaps:
-        grid = (
-            agg.groupBy(*keys)
-            .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
-            .select(*keys, "_first", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias(month))
-        )
-        filled = grid.join(agg.drop("_first", "_last"), [*keys, month], "left")
-        zero = {name: F.coalesce(F.col(name), F.lit(0).cast(tp)) for name, (_, tp) in sums.items()}
-        zero[count_name] = F.coalesce(F.col(count_name), F.lit(0).cast("long"))
-        agg = filled.withColumns(zero)
+        # A series has one row a month at most, so it fits a map; looking months up there
+        # spares a second pass over the rows behind the totals.
+        values = F.struct(*sums, count_name)
+        by_month = F.map_from_entries(F.collect_list(F.struct(month, values)))
+        whole = agg.groupBy(*keys).agg(by_month.alias("_months"), F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+        each = whole.withColumn(month, F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))))
+        found = F.try_element_at("_months", F.col(month))
+        types = {**{name: tp for name, (_, tp) in sums.items()}, count_name: "long"}
+        agg = each.withColumns({name: F.coalesce(found[name], F.lit(0).cast(tp)) for name, tp in types.items()})
     t = (F.months_between(F.col(month), F.col("_first")) + F.lit(1)).cast("int")
     return agg.withColumn("t", t).select(*keys, month, "t", *sums.keys(), count_name)
 
@@ -136,24 +136,25 @@ def kpss_level(df: DataFrame, keys: Sequence[str], t: str, x: str) -> DataFrame:
 
 # ---------------------------------------------------------------- smoothing
 
-def centred_moving_average(df: DataFrame, keys: Sequence[str], t: str, cols: dict[str, str]) -> DataFrame:
-    """Three-point centred mean, with both end points extrapolated linearly.
+def centred_moving_average(df: DataFrame, keys: Sequence[str], t: str, cols: dict[str, str], last: Column | None = None) -> DataFrame:
+    """Three-point centred mean of the periods 1 to ``last``, by default all.
 
     ``cols`` maps a value column to its smoothed name. Interior points are
-    ``mean(x[t-1], x[t], x[t+1])``; ``s[1] = 2 s[2] - s[3]`` and
-    ``s[m] = 2 s[m-1] - s[m-2]``. Series shorter than four points get nulls.
+    ``mean(x[t-1], x[t], x[t+1])``. From four points on both ends are extrapolated:
+    ``s[1] = 2 s[2] - s[3]`` and ``s[m] = 2 s[m-1] - s[m-2]``; in shorter series they
+    are null, as is every period after ``last``.
     """
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy(t)
-    last = F.max(t).over(Window.partitionBy(*keys))
-    out = df.withColumn("_m", last)
+    out = df.withColumn("_m", last if last is not None else F.max(t).over(Window.partitionBy(*keys)))
+    inside, m = (F.col(t) > 1) & (F.col(t) < F.col("_m")), F.col("_m")
     for c, name in cols.items():
         ma = (F.lag(c, 1).over(w) + F.col(c) + F.lead(c, 1).over(w)) / F.lit(3.0)
         out = out.withColumn(f"_ma_{c}", ma.cast("double"))
         first_pt = F.lit(2.0) * F.lead(f"_ma_{c}", 1).over(w) - F.lead(f"_ma_{c}", 2).over(w)
         last_pt = F.lit(2.0) * F.lag(f"_ma_{c}", 1).over(w) - F.lag(f"_ma_{c}", 2).over(w)
-        s = F.when(F.col(t) == 1, first_pt).when(F.col(t) == F.col("_m"), last_pt).otherwise(F.col(f"_ma_{c}"))
-        out = out.withColumn(name, F.when(F.col("_m") >= 4, s))
+        ends = F.when((F.col(t) == 1) & (m >= 4), first_pt).when((F.col(t) == m) & (m >= 4), last_pt)
+        out = out.withColumn(name, F.when(inside, F.col(f"_ma_{c}")).otherwise(ends))
     return out.drop("_m", *[f"_ma_{c}" for c in cols])
 
 
@@ -171,28 +172,29 @@ def harmonic_design(t: np.ndarray, scale: float, omega: float = 0.5) -> np.ndarr
     return np.column_stack([p * w for p in poly for w in wave])
 
 
-def fit_harmonic_trend(series: DataFrame, keys: Sequence[str], t: str, y: str, horizon_col: str, min_points: int = 9) -> DataFrame:
+def fit_harmonic_trend(
+    series: DataFrame, keys: Sequence[str], t: str, y: str, holdout: int, horizon: int = 0, min_points: int = 9
+) -> DataFrame:
     """Least-squares trend and season per series; fitted and forecast values.
 
-    ``series`` holds ``(keys..., t, y, horizon_col)``; rows with null ``y`` are
-    not used for the fit. Output ``(keys..., t, fitted, is_forecast)`` for
-    ``t = 1..max(t) + horizon`` where the last ``horizon`` points are forecasts.
+    ``series`` holds ``(keys..., t, y)`` for ``t = 1..n``; rows with null ``y``, such as
+    held-out ones, are not used for the fit. Output ``(keys..., t, fitted, is_forecast)``
+    for ``t = 1..n + horizon``; values after ``n - holdout`` are forecasts. With fewer
+    than ``min_points`` values ``fitted`` is null.
     """
     keys = list(keys)
     out_schema = ", ".join([f"`{k}` string" for k in keys] + [f"{t} int", "fitted double", "is_forecast boolean"])
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(t)
-        horizon = int(pdf[horizon_col].iloc[0])
         used = pdf[pdf[y].notna()]
-        m = int(pdf[t].max())
-        ts = np.arange(1, m + horizon + 1, dtype=float)
+        n = int(pdf[t].max())
+        ts = np.arange(1, n + horizon + 1, dtype=float)
         fitted = np.full(ts.shape, np.nan)
         if len(used) >= min_points:
-            X = harmonic_design(used[t].to_numpy(dtype=float), float(m))
+            X = harmonic_design(used[t].to_numpy(dtype=float), float(n))
             beta, *_ = np.linalg.lstsq(X, used[y].to_numpy(dtype=float), rcond=None)
-            fitted = harmonic_design(ts, float(m)) @ beta
-        res = pd.DataFrame({t: ts.astype("int32"), "fitted": fitted, "is_forecast": ts > m})
+            fitted = harmonic_design(ts, float(n)) @ beta
+        res = pd.DataFrame({t: ts.astype("int32"), "fitted": fitted, "is_forecast": ts > n - holdout})
         for k in keys:
             res.insert(0, k, pdf[k].iloc[0])
         return res[[*keys, t, "fitted", "is_forecast"]]
@@ -215,32 +217,29 @@ def ols_stat(X: np.ndarray, y: np.ndarray, col: int) -> float | None:
     return float(beta[col] / se)
 
 
-def adf_trend(series: DataFrame, keys: Sequence[str], t: str, x: str) -> DataFrame:
-    """Augmented Dickey-Fuller t statistic with constant and trend, per series.
+def adf_statistic(x: np.ndarray) -> tuple[int, float | None]:
+    """Lags and augmented Dickey-Fuller t statistic with constant and trend.
 
     ``k = trunc((n-1)^(1/3))`` lagged differences; regression over ``t = k+2..n``.
     """
+    n = len(x)
+    k = int(np.floor((n - 1) ** (1.0 / 3.0))) if n > 1 else 0
+    if n < k + 2:
+        return k, None
+    d = np.diff(x)  # d[i] is x[i+2] - x[i+1] in 1-based terms
+    own = np.arange(k, n - 1)
+    design = np.column_stack([np.ones(len(own)), own + 2.0, x[own], *[d[own - j] for j in range(1, k + 1)]])
+    return k, ols_stat(design, d[own], 2)
+
+
+def adf_trend(series: DataFrame, keys: Sequence[str], t: str, x: str) -> DataFrame:
+    """``(keys..., n, lags, adf_stat)``: ``adf_statistic`` of each series."""
     keys = list(keys)
     out_schema = ", ".join([f"`{k}` string" for k in keys] + ["n int", "lags int", "adf_stat double"])
 
     def test(pdf: pd.DataFrame) -> pd.DataFrame:
-        v = pdf.sort_values(t)[x].to_numpy(dtype=float)
-        n = len(v)
-        k = int(np.floor((n - 1) ** (1.0 / 3.0))) if n > 1 else 0
-        stat = None
-        if n >= k + 2:
-            d = np.diff(v)  # d[i] is x[i+2] - x[i+1] in 1-based terms
-            rows = []
-            target = []
-            for tt in range(k + 2, n + 1):  # 1-based t
-                row = [1.0, float(tt), v[tt - 2]]
-                row += [d[tt - 2 - j] for j in range(1, k + 1)]
-                rows.append(row)
-                target.append(d[tt - 2])
-            if rows:
-                stat = ols_stat(np.array(rows), np.array(target), 2)
-        rec = {k_: pdf[k_].iloc[0] for k_ in keys}
-        rec.update({"n": n, "lags": k, "adf_stat": stat})
+        lags, stat = adf_statistic(pdf.sort_values(t)[x].to_numpy(dtype=float))
+        rec = {**{key: pdf[key].iloc[0] for key in keys}, "n": len(pdf), "lags": lags, "adf_stat": stat}
         return pd.DataFrame([rec])[[*keys, "n", "lags", "adf_stat"]]
 
     return series.groupBy(*keys).applyInPandas(test, schema=out_schema)

@@ -25,7 +25,9 @@ from casebook.operators.timeseries import (
     monthly_series,
     pacf_from_acf,
 )
+from casebook.operators.whiteness import white_noise_tests
 from casebook.plans.store import distinct_lines, with_order_month
+from casebook.session import cut_lineage
 
 KEY = "market_segment"
 HOLDOUT = 6
@@ -42,6 +44,11 @@ def segment_series(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def stored_series(spark: SparkSession, base: str) -> DataFrame:
+    """The monthly series written once, for jobs that use them several times."""
+    return cut_lineage(segment_series(spark, base))
+
+
 def segment_monthly_series(spark: SparkSession, base: str) -> DataFrame:
     """Monthly sales, quantity and profit per series, zero-filled, with month index."""
     return segment_series(spark, base).select(KEY, "segment", "market", "month", "t", "sales", "quantity", "profit", "n_lines")
@@ -108,18 +115,16 @@ FROM p
 
 # ---------------------------------------------------------------- smoothing and trend
 
-def training_months(series: DataFrame, holdout: int = HOLDOUT) -> DataFrame:
-    return _with_length(series).where(F.col("t") <= F.col("n") - holdout)
-
-
 def smoothed(series: DataFrame, holdout: int = HOLDOUT) -> DataFrame:
-    train = training_months(series, holdout)
-    return centred_moving_average(train, [KEY], "t", {"sales": "s_sales", "quantity": "s_quantity"})
+    """All months; the smoothed values cover those before the last ``holdout``."""
+    columns = {"sales": "s_sales", "quantity": "s_quantity"}
+    return centred_moving_average(_with_length(series), [KEY], "t", columns, F.col("n") - holdout)
 
 
 def segment_smoothed_series(spark: SparkSession, base: str) -> DataFrame:
     """Centred three-month average of sales and quantity on training months, ends extrapolated."""
-    return smoothed(segment_series(spark, base)).select(KEY, "t", "sales", "s_sales", "quantity", "s_quantity")
+    training = smoothed(segment_series(spark, base)).where(F.col("t") <= F.col("n") - HOLDOUT)
+    return training.select(KEY, "t", "sales", "s_sales", "quantity", "s_quantity")
 
 
 SEGMENT_SMOOTHED_SERIES_SQL = f"""
@@ -130,10 +135,10 @@ ma AS (SELECT *, max(t) OVER (PARTITION BY market_segment) AS m,
          (lag(quantity) OVER w + quantity + lead(quantity) OVER w) / 3.0 AS ma_q
        FROM tr WINDOW w AS (PARTITION BY market_segment ORDER BY t)),
 e AS (SELECT *,
-        CASE WHEN m < 4 THEN NULL
+        CASE WHEN m < 4 THEN ma_s
              WHEN t = 1 THEN 2 * lead(ma_s, 1) OVER w - lead(ma_s, 2) OVER w
              WHEN t = m THEN 2 * lag(ma_s, 1) OVER w - lag(ma_s, 2) OVER w ELSE ma_s END AS s_sales,
-        CASE WHEN m < 4 THEN NULL
+        CASE WHEN m < 4 THEN ma_q
              WHEN t = 1 THEN 2 * lead(ma_q, 1) OVER w - lead(ma_q, 2) OVER w
              WHEN t = m THEN 2 * lag(ma_q, 1) OVER w - lag(ma_q, 2) OVER w ELSE ma_q END AS s_quantity
       FROM ma WINDOW w AS (PARTITION BY market_segment ORDER BY t))
@@ -143,16 +148,10 @@ SELECT market_segment, t, sales, s_sales, quantity, s_quantity FROM e
 MEASURES = ["sales", "quantity"]
 
 
-def trend_fit(series: DataFrame, holdout: int = HOLDOUT) -> DataFrame:
-    """``(market_segment, measure, t, fitted, is_forecast)`` for every month of each series."""
-    sm = smoothed(series, holdout)
-    stacked = sm.select(
-        KEY,
-        "t",
-        F.lit(holdout).alias("_h"),
-        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"s_{m}").alias("y")) for m in MEASURES])).alias("s"),
-    ).select(KEY, "s.measure", "t", "s.y", "_h")
-    return fit_harmonic_trend(stacked, [KEY, "measure"], "t", "y", "_h")
+def trend_fit(series: DataFrame, holdout: int = HOLDOUT, horizon: int = 0) -> DataFrame:
+    """``(market_segment, measure, t, fitted, is_forecast)`` for every month of each series and ``horizon`` more."""
+    stacked = _stacked(smoothed(series, holdout), {m: f"s_{m}" for m in MEASURES}, "y")
+    return fit_harmonic_trend(stacked, [KEY, "measure"], "t", "y", holdout, horizon)
 
 
 def segment_trend_fit(spark: SparkSession, base: str) -> DataFrame:
@@ -160,17 +159,19 @@ def segment_trend_fit(spark: SparkSession, base: str) -> DataFrame:
     return trend_fit(segment_series(spark, base)).select(KEY, "measure", "t", "fitted", "is_forecast")
 
 
+def _stacked(series: DataFrame, columns: dict[str, str], name: str) -> DataFrame:
+    """``(market_segment, t, measure, <name>)``: one row per month and measure."""
+    values = [F.struct(F.lit(m).alias("measure"), F.col(c).cast("double").alias(name)) for m, c in columns.items()]
+    return series.select(KEY, "t", F.inline(F.array(*values)))
+
+
 def _long_actuals(series: DataFrame) -> DataFrame:
-    return series.select(
-        KEY,
-        "t",
-        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("actual")) for m in MEASURES])).alias("a"),
-    ).select(KEY, "t", "a.measure", "a.actual")
+    return _stacked(series, {m: m for m in MEASURES}, "actual")
 
 
 def segment_trend_forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """ME, RMSE, MAE, MPE and MAPE of the trend forecasts on the held-out months."""
-    series = segment_series(spark, base)
+    series = stored_series(spark, base)
     fits = trend_fit(series).where("is_forecast")
     joined = fits.join(_long_actuals(series), [KEY, "measure", "t"])
     return forecast_errors(joined, [KEY, "measure"], "actual", "fitted")
@@ -241,7 +242,7 @@ def detrended_residuals(series: DataFrame, holdout: int = HOLDOUT) -> DataFrame:
 
 def segment_detrended_ljung_box(spark: SparkSession, base: str, max_h: int = 10) -> DataFrame:
     """Ljung-Box statistics, lags 1..10, of each series' sales after removing the trend fit."""
-    resid = detrended_residuals(segment_series(spark, base))
+    resid = detrended_residuals(stored_series(spark, base))
     m = resid.groupBy(KEY).agg(F.count(F.lit(1)).alias("m"), F.count("resid").alias("_nn"))
     r = acf(resid.fillna({"resid": 0.0}), [KEY], "t", "resid", max_lag=F.lit(max_h))
     lb = ljung_box(r.join(m, KEY), [KEY], "m", max_h)
@@ -251,7 +252,15 @@ def segment_detrended_ljung_box(spark: SparkSession, base: str, max_h: int = 10)
 
 # ---------------------------------------------------------------- ARIMA and the whole job
 
-def arima_forecasts(series: DataFrame, measures: list[str] = MEASURES, holdout: int = HOLDOUT) -> DataFrame:
+def model_inputs(series: DataFrame, holdout: int = HOLDOUT) -> tuple[DataFrame, DataFrame]:
+    """Training months as they are, and what the trend fit leaves of them: ``(market_segment, measure, t, y)``."""
+    training = _stacked(_with_length(series).where(F.col("t") <= F.col("n") - holdout), {m: m for m in MEASURES}, "y")
+    fits = trend_fit(series, holdout).where(~F.col("is_forecast"))
+    rest = training.join(fits, [KEY, "measure", "t"]).select(KEY, "measure", "t", (F.col("y") - F.col("fitted")).alias("y"))
+    return training.select(KEY, "measure", "t", "y"), rest
+
+
+def arima_forecasts(series: DataFrame, holdout: int = HOLDOUT) -> DataFrame:
     """Automatic ARIMA per series and measure, on raw and on detrended values.
 
     ``(market_segment, measure, basis, t, value, is_forecast, order)``. Raw:
@@ -259,19 +268,9 @@ def arima_forecasts(series: DataFrame, measures: list[str] = MEASURES, holdout:
     Detrended: the model of the training residuals after the trend fit, whose
     forecasts are added back to the trend forecasts.
     """
-    train = training_months(series, holdout)
-    raw = train.select(
-        KEY, "t", F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("y")) for m in measures])).alias("s")
-    ).select(KEY, "s.measure", F.lit("raw").alias("basis"), "t", "s.y")
-    fits = trend_fit(series, holdout)
-    resid = (
-        fits.where(~F.col("is_forecast"))
-        .join(_long_actuals(series), [KEY, "measure", "t"])
-        .select(KEY, "measure", F.lit("detrended").alias("basis"), "t", (F.col("actual") - F.col("fitted")).alias("y"))
-    )
-    both = raw.unionByName(resid).withColumn("_h", F.lit(holdout))
-    fc = arima.auto_arima(both, [KEY, "measure", "basis"], "t", "y", "_h")
-    trend_future = fits.select(KEY, "measure", "t", F.col("fitted").alias("_trend"))
+    raw, rest = (x.withColumn("basis", F.lit(name)) for x, name in zip(model_inputs(series, holdout), ("raw", "detrended")))
+    fc = arima.auto_arima(raw.unionByName(rest), [KEY, "measure", "basis"], "t", "y", holdout)
+    trend_future = trend_fit(series, holdout).select(KEY, "measure", "t", F.col("fitted").alias("_trend"))
     fc = fc.join(trend_future, [KEY, "measure", "t"], "left")
     value = F.when(F.col("basis") == "detrended", F.col("value") + F.col("_trend")).otherwise(F.col("value"))
     return fc.withColumn("value", value).drop("_trend")
@@ -279,17 +278,62 @@ def arima_forecasts(series: DataFrame, measures: list[str] = MEASURES, holdout:
 
 def segment_arima_forecast(spark: SparkSession, base: str) -> DataFrame:
     """ARIMA order search and fit per series, raw and detrended, with six-month forecasts."""
-    out = arima_forecasts(segment_series(spark, base))
+    out = arima_forecasts(stored_series(spark, base))
     return out.select(KEY, "measure", "basis", "t", "value", "is_forecast", "order")
 
 
+def forecast_horizon(series: DataFrame, horizon: int = HOLDOUT) -> DataFrame:
+    """Forecasts for the ``horizon`` months after the last one, by models of all months.
+
+    ``(market_segment, measure, t, month, trend_forecast, arima_forecast)``. The trend
+    forecast is null for series of fewer than nine months.
+    """
+    trend = trend_fit(series, 0, horizon).where("is_forecast").select(KEY, "measure", "t", F.col("fitted").alias("trend_forecast"))
+    values = _stacked(series, {m: m for m in MEASURES}, "y")
+    models = arima.auto_arima(values, [KEY, "measure"], "t", "y", horizon).where("is_forecast")
+    start = series.where("t = 1").select(KEY, F.col("month").alias("first"))
+    return (
+        trend.join(models.select(KEY, "measure", "t", F.col("value").alias("arima_forecast")), [KEY, "measure", "t"])
+        .join(start, KEY)
+        .select(KEY, "measure", "t", F.add_months("first", F.col("t") - 1).alias("month"), "trend_forecast", "arima_forecast")
+    )
+
+
+def segment_forecast_horizon(spark: SparkSession, base: str) -> DataFrame:
+    """Trend and ARIMA forecasts of sales and quantity for the six months after the last one."""
+    return forecast_horizon(stored_series(spark, base))
+
+
+def residual_tests(series: DataFrame, holdout: int = HOLDOUT) -> DataFrame:
+    """White-noise tests of what each model leaves of the training months.
+
+    One row per series, measure and method: ``arima`` models the raw values,
+    ``trend_arma`` adds a stationary model to the trend fit.
+    """
+    raw, rest = model_inputs(series, holdout)
+    found = []
+    for method, values, max_d in (("arima", raw, 2), ("trend_arma", rest, 0)):
+        fitted = arima.auto_arima(values, [KEY, "measure"], "t", "y", 0, max_d=max_d)
+        errors = values.join(fitted, [KEY, "measure", "t"]).select(KEY, "measure", F.lit(method).alias("method"), "t", (F.col("y") - F.col("value")).alias("e"))
+        found.append(errors)
+    tests = white_noise_tests(found[0].unionByName(found[1]), [KEY, "measure", "method"], "t", "e")
+    names = lambda values: F.explode(F.array(*map(F.lit, values)))
+    models = series.select(KEY).distinct().withColumn("measure", names(MEASURES)).withColumn("method", names(["arima", "trend_arma"]))
+    return models.join(tests, [KEY, "measure", "method"], "left")
+
+
+def segment_residual_tests(spark: SparkSession, base: str) -> DataFrame:
+    """Ljung-Box, KPSS and Dickey-Fuller tests of the residuals of each series' forecasting models."""
+    return residual_tests(stored_series(spark, base))
+
+
 def segment_forecast_report(spark: SparkSession, base: str, n_series: int = 2) -> DataFrame:
     """Rank series by profit steadiness; for the steadiest, compare forecast accuracy.
 
     ``(market_segment, rank, cv, measure, method, me, rmse, mae, mpe, mape)``
     with methods ``trend`` and ``arima`` (trend plus ARIMA on the residuals).
     """
-    series = segment_series(spark, base)
+    series = stored_series(spark, base)
     ranking = profit_cv(series)
     chosen = ranking.where(F.col("rank") <= n_series).select(KEY, "rank", "cv")
     picked = series.join(F.broadcast(chosen.select(KEY)), KEY)
