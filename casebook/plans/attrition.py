@@ -10,12 +10,13 @@ test scores instead.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.operators import evaluate, logistic
-from casebook.operators.linear import gram, independent_columns
+from casebook.operators.sampling import unit_hash
 from casebook.plans.staff import (
     MODEL_COLUMNS,
     TEXT_COLUMNS,
@@ -149,61 +150,53 @@ FROM g
 NUMERIC_COLUMNS = [c for c in MODEL_COLUMNS if c not in TEXT_COLUMNS + ["employee_id", "attrition"]]
 
 
-def design(table: DataFrame, split: DataFrame) -> tuple[DataFrame, list[str]]:
-    """``(employee_id, split, y, x)`` with indicators and numerics standardised on training rows.
+FOLDS = 5
 
-    Scaling statistics come from training rows only; constant and exactly
-    aliased columns (found on training rows) are left out.
-    """
-    data = table.join(split.select("employee_id", "split"), "employee_id")
-    enc = encoded_columns(text_levels(data.where(F.col("split") == "train"), TEXT_COLUMNS))
-    train = data.where(F.col("split") == "train")
-    stats = train.agg(*[F.avg(c).alias(f"m_{c}") for c in NUMERIC_COLUMNS], *[F.stddev_samp(c).alias(f"s_{c}") for c in NUMERIC_COLUMNS]).first()
-    feats: dict[str, Column] = {}
-    for c in NUMERIC_COLUMNS:
-        m, s = stats[f"m_{c}"], stats[f"s_{c}"]
-        if s is not None and s > 0:
-            feats[c] = (F.col(c) - F.lit(float(m))) / F.lit(float(s))
-    feats.update({k: v.cast("double") for k, v in enc.items()})
-    names = list(feats)
-    # Drop exact linear combinations of earlier columns, judged on training rows.
-    g = gram(train, F.lit(0.0), feats)
-    keep = [names[i] for i in independent_columns(g.xx)]
-    x = F.array(F.lit(1.0), *[feats[n].cast("double") for n in keep])
-    out = data.select("employee_id", "attrition", "split", (F.col("attrition") == "Yes").cast("double").alias("y"), x.alias("x"))
-    return out, keep
 
+def design(table: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``table`` with ``y`` and ``x``: the intercept, the numeric columns, then indicators of the text columns."""
+    indicators = encoded_columns(text_levels(table, TEXT_COLUMNS))
+    values = [F.lit(1.0), *[F.col(c).cast("double") for c in NUMERIC_COLUMNS], *[e.cast("double") for e in indicators.values()]]
+    out = table.withColumns({"y": (F.col("attrition") == "Yes").cast("double"), "x": F.array(*values)})
+    return out, ["intercept", *NUMERIC_COLUMNS, *indicators]
 
-def fit_attrition(spark: SparkSession, base: str) -> dict:
-    """Split, encode, scale, select (stepwise AIC, then VIF / p-value elimination) and score."""
-    # The model table feeds several passes (levels, scaling, Gram, split): build it once.
-    table = cut_lineage(model_table(spark, base))
-    split = cut_lineage(split_table(table))
-    data, names = design(table, split)
+
+# Employees whose rows one task passes over.
+TASK_ROWS = 50_000
+
+
+def dealt_for_passes(data: DataFrame) -> DataFrame:
+    """``data`` written in partitions of a size that makes many short passes cheap."""
     data = cut_lineage(data)
-    train = data.where(F.col("split") == "train").select("y", "x")
-    full = list(range(len(names) + 1))
-    chosen, step_trace = logistic.stepwise_aic(train, full)
-    final, elim_trace = logistic.eliminate(train, chosen)
-    return {"data": data, "names": names, "fit": final, "stepwise": step_trace, "elimination": elim_trace}
+    return cut_lineage(data.repartition(1 + data.count() // TASK_ROWS, "employee_id").sortWithinPartitions("employee_id"))
+
+
+SCALED = list(range(1, len(NUMERIC_COLUMNS) + 1))
 
 
-def _term_name(names: list[str], t: int) -> str:
-    return "intercept" if t == 0 else names[t - 1]
+def fit_attrition(spark: SparkSession, base: str) -> dict:
+    """Split, encode, scale on training rows, select (stepwise AIC, then VIF / p-value elimination)."""
+    # The model table feeds several passes (levels, split, fits): build it once.
+    table = cut_lineage(model_table(spark, base))
+    data, names = design(table.join(split_table(table).select("employee_id", "split"), "employee_id"))
+    data = dealt_for_passes(data.select("employee_id", "attrition", "split", "y", "x"))
+    train = data.where(F.col("split") == "train").select("y", "x")
+    (view,) = logistic.views(train, len(names), SCALED)
+    final, steps, drops = logistic.evaluated(train, logistic.selection(view))
+    return {"data": data, "names": names, "fit": final, "stepwise": steps, "elimination": drops}
 
 
 def _probability(fit: logistic.LogitFit) -> Column:
     eta = F.lit(0.0)
     for b, t in zip(fit.beta, fit.terms):
-        eta = eta + F.lit(float(b)) * F.get(F.col("x"), t)
+        eta = eta + F.lit(float(b)) * (F.get(F.col("x"), F.lit(t)) - F.lit(float(fit.view.shift[t]))) / F.lit(float(fit.view.scale[t]))
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
 
-def coefficient_table(spark: SparkSession, res: dict) -> DataFrame:
-    f = res["fit"]
+def coefficient_table(spark: SparkSession, f: logistic.LogitFit, names: list[str]) -> DataFrame:
     se, pv = f.se(), f.p_values()
     rows = [
-        (_term_name(res["names"], t), float(b), float(s), float(b / s) if s > 0 else None, None if math.isnan(p) else float(p))
+        (names[t], float(b), float(s), float(b / s) if s > 0 else None, None if math.isnan(p) else float(p))
         for t, b, s, p in zip(f.terms, f.beta, se, pv)
     ]
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, z_value double, p_value double")
@@ -216,7 +209,7 @@ def attrition_logistic_model(spark: SparkSession, base: str) -> DataFrame:
     """
     res = fit_attrition(spark, base)
     out = new_run_dir(spark, "attrition_logistic_model")
-    write_table(coefficient_table(spark, res), f"{out}/coefficients")
+    write_table(coefficient_table(spark, res["fit"], res["names"]), f"{out}/coefficients")
     scores = res["data"].where(F.col("split") == "test").select("employee_id", "attrition", _probability(res["fit"]).alias("probability"))
     write_table(scores, f"{out}/test_scores")
     return spark.read.parquet(f"{out}/test_scores")
@@ -226,10 +219,10 @@ def attrition_stepwise_selection(spark: SparkSession, base: str) -> DataFrame:
     """The selection trace: stepwise AIC steps, then VIF and p-value eliminations."""
     res = fit_attrition(spark, base)
     names = res["names"]
-    rows = [("stepwise", s["step"], s["action"], None if s["term"] is None else _term_name(names, s["term"]), float(s["aic"]), None, None) for s in res["stepwise"]]
-    rows += [("elimination", s["step"], s["action"], _term_name(names, s["term"]), float(s["aic"]), float(s["vif"]), float(s["p_value"])) for s in res["elimination"]]
+    rows = [("stepwise", s["step"], s["action"], None if s["term"] is None else names[s["term"]], float(s["aic"]), None, None) for s in res["stepwise"]]
+    rows += [("elimination", s["step"], s["action"], names[s["term"]], float(s["aic"]), float(s["vif"]), float(s["p_value"])) for s in res["elimination"]]
     final = res["fit"]
-    rows.append(("final", len(rows), "keep", ",".join(_term_name(names, t) for t in final.terms), float(final.aic), None, None))
+    rows.append(("final", len(rows), "keep", ",".join(names[t] for t in final.terms), float(final.aic), None, None))
     return spark.createDataFrame(rows, "phase string, step int, action string, term string, aic double, vif double, p_value double")
 
 
@@ -255,7 +248,7 @@ def attrition_model_report(spark: SparkSession, base: str) -> DataFrame:
             F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])).alias("m"),
         ).select("section", "item", "m.metric", "m.value")
 
-    coefs = coefficient_table(spark, res)
+    coefs = coefficient_table(spark, res["fit"], res["names"])
     parts = [
         sec(coefs, "coefficients", F.col("term"), ["estimate", "std_error", "p_value"]),
         sec(balanced, "balanced_cutoff", F.col("i"), ["cutoff", "diff"]),
@@ -269,3 +262,42 @@ def attrition_model_report(spark: SparkSession, base: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+# ---------------------------------------------------------------- scores for everybody
+
+def cross_fitted(table: DataFrame, folds: int = FOLDS, seed: int = 100) -> tuple[DataFrame, list[logistic.LogitFit], list[str]]:
+    """Each row of the model table with a ``probability`` from a model that never saw it.
+
+    Rows fall into folds by a hash of their id. Scaling, selection and fit are repeated
+    for each fold on all other rows; the models share their passes over the data.
+    """
+    data, names = design(table)
+    fold = F.floor(unit_hash(seed, "employee_id") * folds).cast("int")
+    data = dealt_for_passes(data.select("employee_id", "attrition", "y", "x", fold.alias("fold")))
+    rows = data.select("y", "x", "fold")
+    found = logistic.evaluated(rows, logistic.together([logistic.stepwise(v) for v in logistic.views(rows, len(names), SCALED, list(range(folds)))]))
+    fits = [chosen for chosen, _ in found]
+    probability = F.coalesce(*[F.when(F.col("fold") == f, _probability(fit)) for f, fit in enumerate(fits)])
+    return data.withColumn("probability", F.round(probability, 12)), fits, names
+
+
+def watchlist(scored: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
+    """``(employee_id, attrition, probability, at_risk, risk_rank)``; leavers have no rank."""
+    ranked = evaluate.global_rank(scored.where(F.col("attrition") == "No").select("employee_id", "probability"), "probability", "employee_id", "risk_rank")
+    return scored.join(ranked.select("employee_id", F.col("risk_rank").cast("long")), "employee_id", "left").select(
+        "employee_id", "attrition", "probability", (F.col("probability") >= cutoff).alias("at_risk"), "risk_rank"
+    )
+
+
+def staff_attrition_watchlist(spark: SparkSession, base: str) -> DataFrame:
+    """Every employee's chance of leaving, judged by models that never saw them, and a ranking of those still there.
+
+    Writes the factors of each fold's model with their coefficients, and the watchlist.
+    """
+    scored, fits, names = cross_fitted(cut_lineage(model_table(spark, base)))
+    out = new_run_dir(spark, "staff_attrition_watchlist")
+    factors = [coefficient_table(spark, fit, names).withColumn("fold", F.lit(f)) for f, fit in enumerate(fits)]
+    write_table(reduce(DataFrame.unionByName, factors), f"{out}/factors")
+    write_table(watchlist(scored), f"{out}/watchlist")
+    return spark.read.parquet(f"{out}/watchlist")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casebook.operators import logistic
+from casebook.operators import logistic, reduce
 from casebook.plans import attrition, staff
 from tests.oracle import assert_same, duckdb_frame
 
@@ -86,6 +86,45 @@ def test_logistic_recovers_planted_coefficients(spark):
     assert 2 not in best.terms and {0, 1, 3} <= set(best.terms)
 
 
+def test_models_never_see_the_fold_they_leave_out(spark):
+    rng = np.random.default_rng(4)
+    x = np.column_stack([np.ones(900), rng.normal(5, 3, size=(900, 3)), np.ones(900)])
+    y = (rng.random(900) < 1 / (1 + np.exp(5 - x[:, 1]))).astype(float)
+    fold = np.arange(900) % 3
+
+    def fits(x, y):
+        rows = spark.createDataFrame([(float(a), b.tolist(), int(f)) for a, b, f in zip(y, x, fold)], "y double, x array<double>, fold int").repartition(3)
+        views = logistic.views(rows, 5, [1, 2, 3], [0, 1, 2])
+        assert all(view.columns == [0, 1, 2, 3] for view in views)
+        return [chosen for chosen, _ in logistic.evaluated(rows, logistic.together([logistic.stepwise(view) for view in views]))]
+
+    before = fits(x, y)
+    x[fold == 1, 1:4] *= 50
+    y[fold == 1] = 1 - y[fold == 1]
+    after = fits(x, y)
+    same = lambda i: before[i].terms == after[i].terms and np.allclose(before[i].beta, after[i].beta) and np.allclose(before[i].view.shift, after[i].view.shift)
+    assert same(1) and not same(0) and not same(2)
+
+
+def test_sums_are_staged_over_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(reduce, "FAN_IN", 3)
+    data = spark.range(1000, numPartitions=20).toDF("x")
+    total = reduce.summed(data, lambda batches: sum((np.full(5000, float(pdf.x.sum())) for pdf in batches), np.zeros(5000)), 5000)
+    assert np.allclose(total, 499_500)
+
+
+def test_watchlist_ranks_those_still_employed(spark):
+    rows = [(1, "No", 0.5), (2, "Yes", 0.9), (3, "No", 0.7), (4, "No", 0.5), (5, "No", 0.1)]
+    found = attrition.watchlist(spark.createDataFrame(rows, "employee_id long, attrition string, probability double"))
+    assert {r.employee_id: (r.at_risk, r.risk_rank) for r in found.collect()} == {1: (True, 2), 2: (True, None), 3: (True, 1), 4: (True, 3), 5: (False, 4)}
+
+
+def test_watchlist_scores_everybody(spark, data_root):
+    found = attrition.staff_attrition_watchlist(spark, f"{data_root}/sf0.1").toPandas()
+    table = staff.staff_model_table(spark, f"{data_root}/sf0.1").toPandas()
+    assert sorted(found.employee_id) == sorted(table.employee_id) and found.probability.between(0, 1).all()
+
+
 def test_model_job_scores_test_rows(spark, data_root):
     base = f"{data_root}/sf0.1"
     out = attrition.attrition_logistic_model(spark, base).toPandas()
