@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.session import cut_lineage
+from casebook.operators.components import component_roots
 
 
 def deletion_neighbourhood(values: DataFrame, col: str, k: int) -> DataFrame:
@@ -53,20 +53,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v
 
     ``edges`` holds ``(a, b)``; ``vertices`` one column ``vertex``.
     """
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    both = cut_lineage(both.distinct())
-    labels = cut_lineage(vertices.select(F.col(vertex).alias("v"), F.col(vertex).alias("label")).distinct())
-    while True:
-        pushed = both.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
-        new = labels.unionByName(pushed).groupBy("v").agg(F.min("label").alias("label"))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "v").where(F.col("label") < F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    every = vertices.select(F.col(vertex).alias("v")).distinct()
+    return every.join(component_roots(edges), "v", "left").select("v", F.coalesce("component", "v").alias("component"))
 
 
 def canonical_by_frequency(clusters: DataFrame, value: str, cluster: str, weight: str) -> DataFrame:

@@ -419,6 +419,33 @@ def emp_title_canonical(spark: SparkSession, base: str) -> DataFrame:
     return canonical_by_frequency(title_clusters(spark, base), "title", "cluster_id", "n_loans")
 
 
+# Whole titles with a spelling of their own, set by hand.
+TITLE_OVERRIDES = {"rn": "registered nurse", "admin assistant": "administrative assistant"}
+
+
+def repaired_titles(loans: DataFrame, canonical: DataFrame, overrides: dict[str, str]) -> DataFrame:
+    """``(id, emp_title, title, repaired_title)`` for each loan.
+
+    An override of the normalised title comes first, then one of its canonical spelling,
+    then that spelling. Overrides apply once and to whole titles. Blank titles stay null.
+    """
+
+    def override(title: Column) -> Column:
+        return F.coalesce(*[F.when(title == old, F.lit(new)) for old, new in overrides.items()], F.lit(None).cast("string"))
+
+    named = loans.select("id", "emp_title", normalize_title("emp_title").alias("title")).join(canonical.select("title", "canonical"), "title", "left")
+    repaired = F.coalesce(override(F.col("title")), override(F.col("canonical")), F.col("canonical"))
+    return named.select("id", "emp_title", "title", repaired.alias("repaired_title"))
+
+
+def loans_title_repair(spark: SparkSession, base: str) -> DataFrame:
+    """The job title on every loan repaired by hand-set spellings and spelling clusters; writes the repaired table."""
+    path = new_run_dir(spark, "loans_title_repair") + "/loans"
+    repaired = repaired_titles(load_table(spark, base, "loans"), emp_title_canonical(spark, base), TITLE_OVERRIDES)
+    write_table(repaired, path)
+    return spark.read.schema(repaired.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- interest-rate model
 
 RATE_NUMERIC = ["term_months", "annual_inc", "dti", "revol_util"]

@@ -1,11 +1,11 @@
 """Table loading with declared schemas, delimited-text readers and table sinks."""
 
 from casebook.sources.files import (
-    lookup_table,
-    read_csv,
     read_delimited,
-    read_labeled_matrix,
+    read_labeled_lines,
     write_csv,
+    write_delimited,
+    write_labeled_lines,
     write_table,
 )
 from casebook.sources.tables import SCHEMAS, SECTOR_COLUMNS, load_table, register_views, table_path
@@ -14,12 +14,12 @@ __all__ = [
     "SCHEMAS",
     "SECTOR_COLUMNS",
     "load_table",
-    "lookup_table",
-    "read_csv",
     "read_delimited",
-    "read_labeled_matrix",
+    "read_labeled_lines",
     "register_views",
     "table_path",
     "write_csv",
+    "write_delimited",
+    "write_labeled_lines",
     "write_table",
 ]

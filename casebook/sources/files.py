@@ -2,59 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | None = None,
-    na: tuple[str, ...] = ("NA",),
-    sep: str = ",",
-) -> DataFrame:
-    """Headed delimited text; empty fields and every ``na`` token read as null.
-
-    With no schema the types are inferred (one extra pass); give a schema in
-    production so the read is a single pass and type drift fails loudly.
-    """
-    reader = spark.read.option("header", True).option("sep", sep).option("escape", '"')
-    reader = reader.option("nullValue", na[0] if na else "")
-    if schema is not None:
-        raw = reader.schema(_as_text(schema)).csv(path)
-    else:
-        raw = reader.option("inferSchema", False).csv(path)
-    tokens = [t for t in na]
-    cleaned = raw.select(*[_null_tokens(F.col(f"`{c}`"), tokens).alias(c) for c in raw.columns])
-    if schema is None:
-        return cleaned
-    return cleaned.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def _as_text(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+from casebook.session import cut_lineage
 
 
-def _null_tokens(c: Column, tokens: list[str]) -> Column:
-    blank = (c == "") | c.isin(*tokens) if tokens else c == ""
-    return F.when(blank, F.lit(None).cast("string")).otherwise(c)
+def read_delimited(
+    spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", null_texts: tuple[str, ...] = ("NA",)
+) -> tuple[DataFrame, DataFrame]:
+    """Headed text with double-quoted fields: its rows, and the records that don't fit ``schema``.
 
-
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = "\t") -> DataFrame:
-    """Tab (or other) separated text with quoted fields."""
-    return read_csv(spark, path, schema=schema, sep=sep)
+    Quoted fields keep separators, line breaks of any kind, backslashes, doubled quotes
+    and outer white space. Empty fields and ``null_texts`` read as null. The second table,
+    ``(record, file)``, holds records with too few or too many fields, and those with a
+    field that doesn't cast to its column's type. Records may span lines, so each file is
+    read by one task; split large exports into several files.
+    """
+    names = [f.name for f in schema.fields]
+    text = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))] + [T.StructField("record", T.StringType())])
+    reader = spark.read.schema(text).option("columnNameOfCorruptRecord", "record").option("mode", "PERMISSIVE")
+    raw = reader.options(header=True, sep=sep, quote='"', escape='"', multiLine=True, lineSep="\n", enforceSchema=True).csv(path)
+    # Spark tells which records are malformed only while it parses them, so they are stored once.
+    raw = cut_lineage(raw.withColumn("file", F.input_file_name()))
+    known = [F.when((F.col(f"_{i}") != "") & ~F.col(f"_{i}").isin(*null_texts), F.col(f"_{i}")) for i in range(len(names))]
+    cast = [value.try_cast(f.dataType) for value, f in zip(known, schema.fields)]
+    misfit = F.col("record").isNotNull()
+    for value, typed in zip(known, cast):
+        misfit = misfit | (value.isNotNull() & typed.isNull())
+    rows = raw.where(~misfit).select(*[typed.alias(name) for typed, name in zip(cast, names)])
+    whole = F.coalesce("record", F.concat_ws(sep, *[f"_{i}" for i in range(len(names))]))
+    return rows, raw.where(misfit).select(whole.alias("record"), "file")
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Headed text that ``read_delimited`` reads back unchanged; nulls become empty fields."""
+    writer = df.write.option("header", True).option("sep", sep).option("quoteAll", True).option("escape", '"').option("lineSep", "\n")
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+
+
+def read_labeled_lines(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """``(label int, features array<float>)`` from text without a header: the label, then any number of features.
+
+    Lines may differ in length. An empty field, or one that is no number, reads as null.
+    """
+    fields = F.split("value", re.escape(sep), -1)
+    features = F.transform(F.slice(fields, 2, F.size(fields)), lambda field: field.try_cast("float"))
+    return spark.read.option("lineSep", "\n").text(path).select(F.get(fields, 0).try_cast("int").alias("label"), features.alias("features"))
 
 
-def read_labeled_matrix(spark: SparkSession, path: str, n_features: int) -> DataFrame:
-    """Headerless numeric CSV: first column the label, the rest one feature array."""
-    names = ["label"] + [f"f{i}" for i in range(n_features)]
-    schema = T.StructType([T.StructField(n, T.DoubleType(), True) for n in names])
-    raw = spark.read.option("header", False).schema(schema).csv(path)
-    return raw.select(
-        F.col("label").cast("int").alias("label"),
-        F.array(*[F.col(n) for n in names[1:]]).alias("features"),
-    )
+def write_labeled_lines(df: DataFrame, path: str, label: str, features: str, sep: str = ",") -> None:
+    """One line of text per row: the label, then each feature; nulls become empty fields."""
+    texts = F.transform(F.concat(F.array(F.col(label).cast("string")), F.col(features).cast("array<string>")), lambda field: F.coalesce(field, F.lit("")))
+    df.select(F.array_join(texts, sep).alias("value")).write.option("lineSep", "\n").text(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -77,8 +80,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def lookup_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small inline dimension, built from literal rows."""
-    return spark.createDataFrame(rows, schema=schema)
