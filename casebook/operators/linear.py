@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALIAS_TOL = 1e-7
+# Residuals below this share of the label's variation count as none.
+EXACT = 1e-13
 
 
 @dataclass
@@ -137,8 +139,9 @@ def stepwise_aic(g: Gram, start: Sequence[str] | None = None) -> list[dict]:
     """Both-direction stepwise selection by AIC ``n ln(RSS/n) + 2k``.
 
     Starts from ``start`` (default: every non-aliased column); each step takes
-    the single drop or re-add that lowers AIC most, until none does. Returns
-    the trace, one dict per step, last being the chosen model.
+    the single drop or re-add that lowers AIC most, until none does or the
+    model fits every row exactly. Returns the trace, one dict per step, last
+    being the chosen model.
     """
     base = independent_columns(g.xx)
     pool = [g.names[i] for i in base]
@@ -149,8 +152,8 @@ def stepwise_aic(g: Gram, start: Sequence[str] | None = None) -> list[dict]:
         return fit.aic(), fit
 
     aic, fit = score(current)
-    trace = [{"step": 0, "action": "start", "term": None, "aic": aic, "adj_r2": r_squared(fit, g)[1], "terms": list(current)}]
-    while True:
+    trace = [{"step": 0, "action": "start", "term": None, "aic": aic, "adj_r2": r_squared(fit, g)[1], "rss": fit.rss, "terms": list(current)}]
+    while fit.rss > EXACT * g.yy:
         options = []
         for c in current:
             cand = [x for x in current if x != c]
@@ -166,7 +169,7 @@ def stepwise_aic(g: Gram, start: Sequence[str] | None = None) -> list[dict]:
             break
         aic, _, term, current = best[0], best[1], best[2], best[3]
         fit = score(current)[1]
-        trace.append({"step": len(trace), "action": best[1], "term": term, "aic": aic, "adj_r2": r_squared(fit, g)[1], "terms": list(current)})
+        trace.append({"step": len(trace), "action": best[1], "term": term, "aic": aic, "adj_r2": r_squared(fit, g)[1], "rss": fit.rss, "terms": list(current)})
     return trace
 
 

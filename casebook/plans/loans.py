@@ -499,6 +499,25 @@ def loan_rate_holdout_r2(spark: SparkSession, base: str, seed: int = 100, ratio:
     return spark.createDataFrame([(n_train, int(r["n"]), len(fit.names), r["holdout_r2"])], "n_train bigint, n_test bigint, n_features int, holdout_r2 double")
 
 
+def selection_trace(spark: SparkSession, g: linear.Gram) -> DataFrame:
+    """``(step, action, term, n_train, n_coefs, rss, aic, adj_r2)`` for each step of the selection.
+
+    Criteria are null for a model that fits every row exactly; without rows there is no step.
+    """
+    rows = []
+    for t in linear.stepwise_aic(g) if g.n else []:
+        known = [None if t["rss"] <= linear.EXACT * g.yy or math.isnan(t[name]) else float(t[name]) for name in ("aic", "adj_r2")]
+        rows.append((t["step"], t["action"], t["term"], g.n, len(t["terms"]) + 1, float(t["rss"]), *known))
+    return spark.createDataFrame(rows, "step int, action string, term string, n_train long, n_coefs int, rss double, aic double, adj_r2 double")
+
+
+def loan_rate_stepwise_trace(spark: SparkSession, base: str, seed: int = 100, ratio: float = 0.7) -> DataFrame:
+    """Each change that the selection makes to the interest-rate model of the training rows."""
+    rows, feats = rate_design(clean_loans(spark, base))
+    train = split_by_key(rows, "id", ratio, seed).where("split = 'train'")
+    return selection_trace(spark, linear.gram(train, "int_rate", feats))
+
+
 # ---------------------------------------------------------------- the whole exploration
 
 def loan_default_profile(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from casebook.operators import linear
 from casebook.plans import loans
 from tests.oracle import assert_same, duckdb_frame
 
@@ -146,3 +148,31 @@ def test_elimination_drops_noise_terms(spark):
     fit, trace = linear.eliminate(g, ["a", "b", "e"])
     assert fit.names == ["a", "b"]
     assert [t["term"] for t in trace] == ["e"]
+
+
+def test_selection_trace_matches_plain_least_squares(spark, sf_dir):
+    trace = loans.loan_rate_stepwise_trace(spark, sf_dir).toPandas()
+    rows, feats = loans.rate_design(loans.clean_loans(spark, sf_dir))
+    train = loans.split_by_key(rows, "id", 0.7, 100).where("split = 'train'").select("int_rate", *[e.alias(n) for n, e in feats.items()]).toPandas()
+    terms, y = list(feats), train.int_rate.to_numpy()
+    assert (np.diff(trace.aic) < 0).all() and (trace.n_train == len(train)).all()
+
+    def rss(names):
+        X = np.column_stack([np.ones(len(y)), *[train[n] / abs(train[n]).max() for n in names]])
+        return float(((y - X @ np.linalg.lstsq(X, y, rcond=None)[0]) ** 2).sum())
+
+    for step in trace.itertuples():
+        if step.action == "drop":
+            terms.remove(step.term)
+        assert step.n_coefs == len(terms) + 1
+        assert math.isclose(step.rss, rss(terms), rel_tol=1e-6)
+        assert math.isclose(step.aic, len(y) * math.log(step.rss / len(y)) + 2 * step.n_coefs, rel_tol=1e-9)
+    best = min((len(y) * math.log(rss([t for t in terms if t != d]) / len(y)) + 2 * len(terms) for d in terms), default=math.inf)
+    assert best >= trace.aic.iloc[-1] - 1e-9
+
+
+def test_selection_of_exact_and_missing_rows(spark):
+    rows = spark.createDataFrame([(float(2 * i), float(i)) for i in range(9)], "y double, x double")
+    found = loans.selection_trace(spark, linear.gram(rows, "y", {"x": F.col("x")})).collect()
+    assert [(r.step, r.n_coefs, r.aic, r.adj_r2) for r in found] == [(0, 2, None, None)]
+    assert loans.selection_trace(spark, linear.gram(rows.limit(0), "y", {"x": F.col("x")})).count() == 0
