@@ -27,9 +27,12 @@ from casebook.operators.linear import independent_columns
 from casebook.operators.reduce import summed
 
 RIDGE = 1e-8
-MAX_PASSES = 30
-# Log-likelihoods this close (relative) end a fit; while models are only compared, a coarser bound does.
-TOLERANCE, COARSE = 1e-9, 1e-5
+# Passes of a fit, and of one that is only compared with others: where labels part perfectly
+# there is no end to it, and a model that needs long is no gain.
+MAX_PASSES, COMPARED_PASSES = 30, 10
+# A fit ends when a step gains less log-likelihood than a tenth of this and a thousandth of it per
+# unit there is; while models are only compared, a coarser bound does.
+TOLERANCE, COARSE = 1e-6, 1e-2
 # Changes fitted at once, and the predicted rise of AIC up to which a change is tried at all.
 SHORTLIST, SLACK = 3, 0.5
 
@@ -189,9 +192,12 @@ def newton(view: View, terms: list[int], start: np.ndarray | None = None, tolera
     if start is not None:
         beta[terms] = start[terms]
     best, step, at = -np.inf, np.zeros(len(terms)), None
-    for passes in range(1, MAX_PASSES + 1):
+    for passes in range(1, (MAX_PASSES if tolerance < COARSE or start is None else COMPARED_PASSES) + 1):
         (found,) = yield [(view, beta)]
-        slack = tolerance * (abs(found.loglik) + 0.1)
+        if at is None and beta.any() and found.loglik < -found.n * math.log(2):
+            beta = np.zeros(len(view.shift))  # no coefficients at all do better than this start
+            continue
+        slack = tolerance * (abs(found.loglik) / 1000 + 0.1)
         if found.loglik < best - slack:
             beta = beta.copy()
             beta[terms] -= 0.8 * step
@@ -237,7 +243,7 @@ def stepwise(view: View, pool: list[int] | None = None) -> Walk:
             tried = changes[at : at + SHORTLIST]
             fits = yield from together([newton(view, _changed(best.terms, t), best.start_without(t), COARSE) for t in tried])
             aic, i = min((fit.aic, i) for i, fit in enumerate(fits))
-            if aic < best.aic - 1e-3:
+            if aic < best.aic - 5e-3:
                 trace.append({"step": len(trace), "action": "drop" if tried[i] in best.terms else "add", "term": tried[i], "aic": aic, "n_terms": len(fits[i].terms)})
                 best = fits[i]
                 break
