@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casebook.functions import first_token, repair_na_zero
+from casebook.functions import first_token, parse_date, repair_na_zero
 from casebook.operators.aggregate import top_n, top_n_per_group
 from casebook.operators.profile import candidate_keys
 from casebook.session import new_run_dir, written
@@ -370,3 +370,38 @@ def investment_funnel(spark: SparkSession, base: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+# ---------------------------------------------------------------- categories over time
+
+def category_trend(r: DataFrame, c: DataFrame) -> DataFrame:
+    """Rounds and money per year for every category that a round's company names.
+
+    Rounds are added up per company and year before they meet the companies, so a company
+    with very many rounds joins as a few rows. Companies whose keys differ only in case
+    count as one, with the categories of all.
+    """
+    r = r.select("company_permalink", F.year(parse_date("funded_at")).alias("year"), "raised_amount_usd")
+    yearly = r.groupBy("company_permalink", "year").agg(F.count(F.lit(1)).alias("n_rounds"), F.sum("raised_amount_usd").alias("raised"))
+    named = F.explode(F.split(F.lower("category_list"), "[|]")).alias("category")
+    named = c.select(F.col("permalink").alias("company_permalink"), named).withColumn("category", F.trim("category"))
+    joined = yearly.join(named.where("category <> ''").distinct(), "company_permalink", "left")
+    per = joined.groupBy("category", "year").agg(F.sum("n_rounds").alias("n_rounds"), F.coalesce(F.sum("raised"), F.lit(0.0)).alias("total_raised"))
+    totals = yearly.groupBy(F.col("year").alias("_year")).agg(F.sum("n_rounds").alias("_all"))
+    shared = per.join(totals, F.col("year").eqNullSafe(F.col("_year")))
+    return shared.select("category", "year", "n_rounds", "total_raised", (F.col("n_rounds") / F.col("_all")).alias("share"))
+
+
+def category_funding_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Money raised per company category and year, each category of a company counted."""
+    return category_trend(rounds(spark, base), companies(spark, base))
+
+
+CATEGORY_FUNDING_TREND_SQL = """
+WITH r AS (SELECT funding_round_permalink AS id, lower(company_permalink) AS k, raised_amount_usd AS usd,
+                  year(try_strptime(funded_at, '%d-%m-%Y')) AS year FROM funding_rounds),
+c AS (SELECT DISTINCT k, trim(piece) AS category
+      FROM (SELECT lower(permalink) AS k, unnest(string_split(lower(category_list), '|')) AS piece FROM companies) WHERE trim(piece) <> ''),
+n AS (SELECT year, count(*) AS n FROM r GROUP BY 1)
+SELECT c.category, CAST(r.year AS INT) AS year, count(*) AS n_rounds, coalesce(sum(usd), 0) AS total_raised, count(*) / any_value(n.n) AS share
+FROM r LEFT JOIN c USING (k) JOIN n ON n.year IS NOT DISTINCT FROM r.year GROUP BY 1, 2
+"""

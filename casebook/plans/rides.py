@@ -7,10 +7,11 @@ Requests re-sent with the same ``request_id`` are one request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.functions import minutes_between, parse_ride_time, time_slot
+from casebook.functions.parse import start_of_hour
 from casebook.operators.quantiles import exact_quantiles
 from casebook.session import new_run_dir
 from casebook.sources import load_table, write_table
@@ -160,3 +161,42 @@ SELECT pickup_point, time_slot, count(*) AS n_trips,
        max(date_diff('second', request_ts, drop_ts) / 60.0) AS max_minutes
 FROM ({RIDE_REQUESTS_INGEST_SQL}) WHERE status = 'Trip Completed' AND drop_ts IS NOT NULL GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- cars at each place
+
+def car_balance(clean: DataFrame) -> DataFrame:
+    """Cars that leave and reach each place by the hour, their running balance, and unmet requests."""
+    here, status = F.col("pickup_point"), F.col("status")
+    there = F.when(here == "Airport", F.lit("City")).otherwise(F.lit("Airport"))
+
+    def event(place, at, **counted):
+        counts = [F.lit(int(name in counted)).alias(name) for name in ("n_left", "n_arrived", "n_unmet")]
+        return F.when(next(iter(counted.values())), F.struct(place.alias("place"), start_of_hour(at).alias("hour"), *counts))
+
+    events = F.array(
+        event(here, "request_ts", n_left=status == COMPLETED),
+        event(there, "drop_ts", n_arrived=(status == COMPLETED) & F.col("drop_ts").isNotNull()),
+        event(here, "request_ts", n_unmet=status.isin(CANCELLED, NO_CARS)),
+    )
+    rows = clean.where(here.isin("Airport", "City")).select(F.explode(F.array_compact(events)).alias("e")).select("e.*")
+    hourly = rows.groupBy("place", "hour").agg(*[F.sum(c).alias(c) for c in ("n_left", "n_arrived", "n_unmet")])
+    so_far = Window.partitionBy("place").orderBy("hour")  # one row per hour
+    return hourly.withColumn("balance", F.sum(F.col("n_arrived") - F.col("n_left")).over(so_far))
+
+
+def ride_car_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly flow of cars between airport and city beside the requests that went unmet."""
+    return car_balance(clean_requests(spark, base))
+
+
+RIDE_CAR_BALANCE_SQL = f"""
+WITH r AS (SELECT * FROM ({RIDE_REQUESTS_INGEST_SQL}) WHERE pickup_point IN ('Airport', 'City')),
+e AS (SELECT pickup_point AS place, date_trunc('hour', request_ts) AS hour, 1 AS l, 0 AS a, 0 AS u FROM r WHERE status = 'Trip Completed'
+      UNION ALL SELECT CASE pickup_point WHEN 'City' THEN 'Airport' ELSE 'City' END, date_trunc('hour', drop_ts), 0, 1, 0
+      FROM r WHERE status = 'Trip Completed' AND drop_ts IS NOT NULL
+      UNION ALL SELECT pickup_point, date_trunc('hour', request_ts), 0, 0, 1 FROM r WHERE status IN ('Cancelled', 'No Cars Available'))
+SELECT place, hour, CAST(sum(l) AS BIGINT) AS n_left, CAST(sum(a) AS BIGINT) AS n_arrived, CAST(sum(u) AS BIGINT) AS n_unmet,
+       CAST(sum(sum(a) - sum(l)) OVER (PARTITION BY place ORDER BY hour) AS BIGINT) AS balance
+FROM e GROUP BY 1, 2
+"""

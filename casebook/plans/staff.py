@@ -179,6 +179,44 @@ WHERE s.monthly_income < h.lo - 1.5 * (h.hi - h.lo) OR s.monthly_income > h.hi +
 """
 
 
+# ---------------------------------------------------------------- histograms
+
+BIN_WIDTHS = {
+    "monthly_income": 10000, "age": 3, "total_working_years": 5, "years_since_last_promotion": 5, "years_at_company": 1,
+    "years_with_curr_manager": 1, "training_times_last_year": 1, "mean_hours": 1,
+}
+
+
+def measure_histograms(table: DataFrame, widths: dict[str, float] = BIN_WIDTHS) -> DataFrame:
+    """Employees and leavers per bin of each measure; all measures share one pass.
+
+    Bins are centred on the multiples of a measure's width and include their upper edge.
+    """
+    def centre(measure: str, width: float) -> Column:
+        # Means are rounded, so that the order in which they were summed cannot move them across an edge.
+        return F.ceil(F.round(F.col(measure).cast("double"), 6) / width - 0.5) * F.lit(float(width))
+
+    bins = [F.struct(F.lit(m).alias("measure"), centre(m, w).alias("bin_center")) for m, w in widths.items()]
+    stacked = table.select("attrition", F.explode(F.array(*bins)).alias("b")).select("attrition", "b.*")
+    return stacked.groupBy("measure", "bin_center").agg(
+        F.count(F.lit(1)).alias("n_employees"), F.count_if(F.col("attrition") == "Yes").alias("n_leavers")
+    )
+
+
+def staff_measure_histograms(spark: SparkSession, base: str) -> DataFrame:
+    """Histograms of eight staff measures, with the leavers in every bin."""
+    return measure_histograms(model_table(spark, base))
+
+
+STAFF_MEASURE_HISTOGRAMS_SQL = f"""
+WITH t AS ({STAFF_MODEL_TABLE_SQL}),
+u AS ({" UNION ALL ".join(f"SELECT '{m}' AS measure, {w} AS w, round(CAST({m} AS DOUBLE), 6) AS v, attrition FROM t" for m, w in BIN_WIDTHS.items())})
+SELECT measure, CAST(ceil(v / w - 0.5) * w AS DOUBLE) AS bin_center, count(*) AS n_employees,
+       count(*) FILTER (WHERE attrition = 'Yes') AS n_leavers
+FROM u GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------- attrition rates
 
 RATE_DIMENSIONS = ["department", "job_role", "business_travel", "marital_status", "education_field", "gender", "job_level"]

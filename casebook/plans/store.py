@@ -69,6 +69,11 @@ def _clean_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+def clean_lines(spark: SparkSession, base: str) -> DataFrame:
+    """One row per ``row_id`` whose two dates are valid, with typed dates."""
+    return _clean_lines(parse_lines(raw_lines(spark, base)))
+
+
 def ingest_lines(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
     """Write the clean table partitioned by order month, and the quarantine.
 
@@ -86,7 +91,7 @@ def ingest_lines(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]
 def store_lines_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Clean store lines, one per row_id, dates typed, partitioned by order month."""
     paths = ingest_lines(spark, base, new_run_dir(spark, "store_lines_ingest"))
-    schema = _clean_lines(parse_lines(raw_lines(spark, base))).schema
+    schema = clean_lines(spark, base).schema
     return spark.read.schema(schema).parquet(paths["clean"]).select(*CLEAN_COLUMNS)
 
 

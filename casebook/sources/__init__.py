@@ -3,10 +3,12 @@
 from casebook.sources.files import (
     read_delimited,
     read_labeled_lines,
+    read_wide,
     write_csv,
     write_delimited,
     write_labeled_lines,
     write_table,
+    write_wide,
 )
 from casebook.sources.tables import SCHEMAS, SECTOR_COLUMNS, load_table, register_views, table_path
 
@@ -16,10 +18,12 @@ __all__ = [
     "load_table",
     "read_delimited",
     "read_labeled_lines",
+    "read_wide",
     "register_views",
     "table_path",
     "write_csv",
     "write_delimited",
     "write_labeled_lines",
     "write_table",
+    "write_wide",
 ]

@@ -60,6 +60,22 @@ def write_labeled_lines(df: DataFrame, path: str, label: str, features: str, sep
     df.select(F.array_join(texts, sep).alias("value")).write.option("lineSep", "\n").text(path)
 
 
+def write_wide(df: DataFrame, path: str, row: str, column: str, value: str) -> None:
+    """Comma-separated text with one line per ``row`` and one column per distinct ``column``.
+
+    The first header field is empty; missing cells hold ``NA``. Copies of a cell count once.
+    """
+    names = [r[0] for r in df.select(column).distinct().sort(column).collect()]  # they all stand in the header
+    wide = df.groupBy(row).pivot(column, names).agg(F.max(value))
+    wide.toDF("", *names).write.option("header", True).option("nullValue", "NA").option("escape", '"').csv(path)
+
+
+def read_wide(spark: SparkSession, path: str, row: str) -> DataFrame:
+    """Text as ``write_wide`` leaves it: the column ``row``, then all others as text under their own names."""
+    raw = spark.read.options(header=True, nullValue="NA", escape='"').csv(path)
+    return raw.toDF(row, *raw.columns[1:])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV, strings quoted, nulls written as ``NA``; a rerun overwrites."""
     (

@@ -92,3 +92,20 @@ def test_title_repair_keeps_every_loan(spark, sf_dir):
     found = loans.loans_title_repair(spark, sf_dir).toPandas()
     assert len(found) == spark.read.parquet(f"{sf_dir}/loans.parquet").count()
     assert (found.title.isna() == found.repaired_title.isna()).all()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_wide_badge_times_match_sql(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    assert_same(imports.attendance_wide_import(spark, base), base, imports.ATTENDANCE_WIDE_IMPORT_SQL)
+
+
+def test_badge_texts_with_other_days_and_employees(spark):
+    clock_in = spark.createDataFrame([("1", "9:00", None), ("2", "8:00", "8:30")], "employee_id string, `a.b` string, mon string")
+    clock_out = spark.createDataFrame([("3", "17:00"), ("1", "18:00")], "employee_id string, mon string")
+    rows, single = imports.match_badge_times(clock_in, clock_out)
+    assert {tuple(r) for r in rows.collect()} == {
+        (1, "a.b", "9:00", None), (1, "mon", None, "18:00"), (2, "a.b", "8:00", None),
+        (2, "mon", "8:30", None), (3, "a.b", None, None), (3, "mon", None, "17:00"),
+    }
+    assert {tuple(r) for r in single.collect()} == {(2, "clock_in"), (3, "clock_out")}

@@ -15,6 +15,7 @@ CASES = [
     (inv.funding_master_build, inv.FUNDING_MASTER_BUILD_SQL),
     (inv.funding_key_gaps, inv.FUNDING_KEY_GAPS_SQL),
     (inv.company_candidate_keys, inv.COMPANY_CANDIDATE_KEYS_SQL),
+    (inv.category_funding_trend, inv.CATEGORY_FUNDING_TREND_SQL),
     (inv.funding_type_choice, inv.FUNDING_TYPE_CHOICE_SQL),
     (inv.top_countries_by_funding, inv.TOP_COUNTRIES_BY_FUNDING_SQL),
     (inv.english_top_countries, inv.ENGLISH_TOP_COUNTRIES_SQL),
@@ -31,7 +32,7 @@ def test_matches_sql(spark, sf_dir, job, sql):
     assert_same(job(spark, sf_dir), sf_dir, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[1:8], ids=[c[0].__name__ for c in CASES[1:8]])
+@pytest.mark.parametrize("job,sql", CASES[1:9], ids=[c[0].__name__ for c in CASES[1:9]])
 def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
     assert_same(job(spark, f"{data_root}/odd"), f"{data_root}/odd", sql)
 

@@ -16,6 +16,7 @@ CASES = [
     (rides.ride_gap_by_slot, rides.RIDE_GAP_BY_SLOT_SQL),
     (rides.ride_status_by_day_slot, rides.RIDE_STATUS_BY_DAY_SLOT_SQL),
     (rides.ride_trip_minutes, rides.RIDE_TRIP_MINUTES_SQL),
+    (rides.ride_car_balance, rides.RIDE_CAR_BALANCE_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (staff.staff_income_box_stats, staff.STAFF_INCOME_BOX_STATS_SQL),
     (staff.staff_income_outliers, staff.STAFF_INCOME_OUTLIERS_SQL),
     (staff.staff_attrition_rates, staff.STAFF_ATTRITION_RATES_SQL),
+    (staff.staff_measure_histograms, staff.STAFF_MEASURE_HISTOGRAMS_SQL),
     (attrition.attrition_confusion, attrition.ATTRITION_CONFUSION_SQL),
     (attrition.attrition_cutoff_sweep, attrition.ATTRITION_CUTOFF_SWEEP_SQL),
     (attrition.attrition_balanced_cutoff, attrition.ATTRITION_BALANCED_CUTOFF_SQL),
