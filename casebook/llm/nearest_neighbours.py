@@ -61,14 +61,29 @@ def learn_codes(sample: np.ndarray, neighbours: int = NEIGHBOURS, recall: float
     return codes
 
 
-def within_radius(query: np.ndarray, index: np.ndarray, radius: int) -> np.ndarray:
-    """Rows of ``index`` whose code lies within ``radius`` of ``query``."""
-    allowed = radius // index.shape[1]
-    probed = np.zeros(len(index), bool)
-    for i, part in enumerate(query):
-        probed |= (BYTE_DISTANCE[part] <= allowed)[index[:, i]]
-    rows = np.flatnonzero(probed)
-    return rows[np.bitwise_count(index[rows] ^ query).sum(axis=1) <= radius]
+class SubstringIndex:
+    """Bitmaps of a block's codes: for a substring and a value, the rows close enough to it.
+
+    A bitmap is made when a query first probes it, and serves all later ones.
+    """
+
+    def __init__(self, codes: np.ndarray, radius: int):
+        self.codes, self.radius = codes, radius
+        self.bitmaps: dict[tuple[int, int], np.ndarray] = {}
+        # With a radius of ``least`` bits a substring and ``spare`` more, a code in it differs by at
+        # most ``least`` bits in one of the first ``spare + 1`` substrings, or by fewer in another.
+        least, spare = divmod(radius, codes.shape[1])
+        self.allowed = [least if i <= spare else least - 1 for i in range(codes.shape[1])]
+
+    def probe(self, i: int, value: int) -> np.ndarray:
+        if (i, value) not in self.bitmaps:
+            self.bitmaps[i, value] = (BYTE_DISTANCE[value].astype(int) <= self.allowed[i])[self.codes[:, i]]
+        return self.bitmaps[i, value]
+
+    def near(self, query: np.ndarray) -> np.ndarray:
+        """All rows whose code lies within the radius of ``query``."""
+        rows = np.flatnonzero(np.logical_or.reduce([self.probe(i, value) for i, value in enumerate(query.tolist())]))
+        return rows[np.bitwise_count(self.codes[rows] ^ query).sum(axis=1) <= self.radius]
 
 
 def valid_vectors(vectors: DataFrame) -> DataFrame:
@@ -101,14 +116,14 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, neighbours: int = N
         ids, vectors = block["vec_id"].to_numpy(), np.stack(block["embedding"]).astype(float)
         own = np.stack(query["embedding"]).astype(float)
         known = shared.value
-        coded = (known.of(own), known.of(vectors)) if known else None
+        coded, parts = (known.of(own), SubstringIndex(known.of(vectors), known.radius)) if known else (None, None)
         out = []
         for i, query_id in enumerate(query["vec_id"]):
-            rows = within_radius(coded[0][i], coded[1], known.radius) if known else np.arange(len(ids))
+            rows = parts.near(coded[i]) if known else np.arange(len(ids))
             rows = rows[ids[rows] != query_id]
             if len(rows) < neighbours:
                 rows = np.flatnonzero(ids != query_id)
-            scores = (vectors @ own[i])[rows]  # cheaper than gathering the rows first
+            scores = vectors[rows] @ own[i]
             if len(rows) > neighbours:  # everything as near as the last one, so that ties are settled by id
                 kept = scores >= np.partition(scores, -neighbours)[-neighbours]
                 rows, scores = rows[kept], scores[kept]
