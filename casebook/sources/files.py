@@ -66,7 +66,11 @@ def write_wide(df: DataFrame, path: str, row: str, column: str, value: str) -> N
     The first header field is empty; missing cells hold ``NA``. Copies of a cell count once.
     """
     names = [r[0] for r in df.select(column).distinct().sort(column).collect()]  # they all stand in the header
-    wide = df.groupBy(row).pivot(column, names).agg(F.max(value))
+    place = F.array_position(F.array(*[F.lit(name) for name in names]).cast("array<string>"), F.col(column)).alias("place")
+    cells = df.groupBy(row, place).agg(F.max(value).alias("value")).groupBy(row)
+    # A pivot would test every cell against every column.
+    lines = cells.agg(F.map_from_entries(F.collect_list(F.struct("place", "value"))).alias("cells"))
+    wide = lines.select(row, *[F.col("cells")[F.lit(i + 1).cast("long")].alias(f"_{i}") for i in range(len(names))])
     wide.toDF("", *names).write.option("header", True).option("nullValue", "NA").option("escape", '"').csv(path)
 
 
