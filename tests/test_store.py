@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from casebook.operators.profile import duplicate_rows, row_identity
 from casebook.operators.quantiles import exact_quantiles, tukey_hinges
 from casebook.plans import store
 from tests.oracle import assert_same, duckdb_frame
@@ -96,3 +98,19 @@ def test_hinges_follow_five_number_summary(spark):
     r = tukey_hinges(df, "v").first()
     # fivenum of 1..6: lower hinge 2, upper hinge 5
     assert (r["lower"], r["upper"]) == (2.0, 5.0)
+
+
+def test_rows_are_compared_by_a_short_digest_of_all_their_columns(spark):
+    schema = "a string, b string, x double, t timestamp, l array<string>"
+    at = datetime(2024, 1, 1, 0, 0, 0, 1)
+    rows = [
+        ("1", None, 0.0, at, ["p, q"]), ("1", None, -0.0, at, ["p, q"]), (None, "1", 0.0, at, ["p, q"]), ("1", "", 0.0, at, ["p, q"]),
+        ("1", None, float("nan"), at, ["p", "q"]), ("1", None, float("nan"), at, ["p", "q"]), ("1", None, 0.0, at, ["p", "q"]),
+        ("1", None, 0.0, datetime(2024, 1, 1), ["p, q"]), ("1:1", "2", None, None, None), ("1", "1:2", None, None, None),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    distinct = df.distinct().count()
+    assert tuple(duplicate_rows(df).first()) == (10, distinct, 10 - distinct)
+    wide = spark.range(3).select(*[F.repeat(F.lit("long text"), 100).alias(f"c{i}") for i in range(20)])
+    keys = wide.select(*row_identity(wide)).first()
+    assert [len(key) for key in keys] == [32]
