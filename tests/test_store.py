@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from casebook.operators.profile import duplicate_rows, row_identity
+from casebook.operators.profile import duplicate_rows, row_identity, shape
 from casebook.operators.quantiles import exact_quantiles, tukey_hinges
 from casebook.plans import store
 from tests.oracle import assert_same, duckdb_frame
@@ -114,3 +114,10 @@ def test_rows_are_compared_by_a_short_digest_of_all_their_columns(spark):
     wide = spark.range(3).select(*[F.repeat(F.lit("long text"), 100).alias(f"c{i}") for i in range(20)])
     keys = wide.select(*row_identity(wide)).first()
     assert [len(key) for key in keys] == [32]
+
+
+def test_table_sizes_need_no_whole_rows_in_memory(spark):
+    df = spark.createDataFrame([("a", None), ("a", None), (None, None)], "a string, b string")
+    sizes = shape(df)
+    assert "hashpartitioning(a#" not in sizes._jdf.queryExecution().toString()
+    assert tuple(sizes.first()) == (3, 2, 4, 1)
