@@ -4,7 +4,7 @@ Pairs within ``k`` edits are found without comparing all pairs. Two strings
 within ``k`` edits share a string reachable from each by at most ``k``
 character deletions (a substitution deletes from both, an insertion from the
 other side), so every string is expanded to its deletion neighbourhood and
-candidates meet on an equi-join of those keys. Candidates are then verified
+candidates meet on an equi-join of the hashes of those keys. Candidates are then verified
 with the exact Levenshtein distance. This blocking is exact: no pair within
 ``k`` edits is missed.
 
@@ -22,30 +22,35 @@ from casebook.operators.components import component_roots
 
 
 def deletion_neighbourhood(values: DataFrame, col: str, k: int) -> DataFrame:
-    """``(col, key)``: every string reachable from ``col`` by up to ``k`` deletions."""
-    cur = values.select(F.col(col), F.col(col).alias("key"))
+    """``(col, key)``: every string reachable from ``col`` by up to ``k`` deletions.
+
+    Deletions go from left to right, so that few strings are reached twice; these repeat.
+    """
+    cur = values.select(F.col(col), F.col(col).alias("key"), F.lit(1).alias("_at"))
     out = cur
     for _ in range(k):
         cur = (
-            cur.select(col, "key", F.explode(F.sequence(F.lit(1), F.greatest(F.char_length("key"), F.lit(1)))).alias("_i"))
-            .where(F.col("_i") <= F.char_length("key"))
-            .select(col, F.concat(F.expr("substring(key, 1, _i - 1)"), F.expr("substring(key, _i + 1)")).alias("key"))
-            .distinct()
+            cur.where(F.col("_at") <= F.char_length("key"))
+            .select(col, "key", F.explode(F.sequence("_at", F.char_length("key"))).alias("_at"))
+            .select(col, F.concat(F.expr("substring(key, 1, _at - 1)"), F.expr("substring(key, _at + 1)")).alias("key"), "_at")
         )
         out = out.unionByName(cur)
-    return out.distinct()
+    return out.drop("_at")
 
 
 def similar_pairs(values: DataFrame, col: str, max_dist: int) -> DataFrame:
     """``(a, b, distance)`` for distinct values ``a < b`` within ``max_dist`` edits."""
-    distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
+    # Few values make many keys, so they are dealt to all tasks before they are expanded.
+    parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = values.select(col).where(F.col(col).isNotNull()).distinct().repartition(parts, col)
     hood = deletion_neighbourhood(distinct, col, max_dist)
-    left = hood.select(F.col(col).alias("a"), "key")
-    right = hood.select(F.col(col).alias("b"), "key")
-    cand = left.join(right, "key").where(F.col("a") < F.col("b"))
-    cand = cand.where(F.abs(F.char_length("a") - F.char_length("b")) <= max_dist).select("a", "b").distinct()
-    dist = F.levenshtein("a", "b", max_dist)
-    return cand.withColumn("distance", dist).where(F.col("distance") >= 0)
+    left = hood.select(F.col(col).alias("a"), F.xxhash64("key").alias("key"))
+    right = hood.select(F.col(col).alias("b"), F.xxhash64("key").alias("key"))
+    # A value has hundreds of keys, which size estimates don't know of: never broadcast them.
+    cand = left.join(right.hint("merge"), "key").where(F.col("a") < F.col("b"))
+    cand = cand.where(F.abs(F.char_length("a") - F.char_length("b")) <= max_dist)
+    near = cand.select("a", "b", F.levenshtein("a", "b", max_dist).alias("distance")).where(F.col("distance") >= 0)
+    return near.distinct()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v") -> DataFrame:

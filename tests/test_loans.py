@@ -176,3 +176,13 @@ def test_selection_of_exact_and_missing_rows(spark):
     found = loans.selection_trace(spark, linear.gram(rows, "y", {"x": F.col("x")})).collect()
     assert [(r.step, r.n_coefs, r.aic, r.adj_r2) for r in found] == [(0, 2, None, None)]
     assert loans.selection_trace(spark, linear.gram(rows.limit(0), "y", {"x": F.col("x")})).count() == 0
+
+
+def test_keys_of_similar_values_are_never_broadcast(spark):
+    from casebook.operators.similarity import similar_pairs
+
+    # Seven values look tiny to the planner, whatever the number of their keys.
+    values = spark.createDataFrame([(v,) for v in ("clerk", "clerks", "clark", "nurse", "nurses", "purse", None)], "title string")
+    pairs = similar_pairs(values, "title", 1)
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().toString()
+    assert {tuple(r) for r in pairs.collect()} == {("clerk", "clerks", 1), ("clark", "clerk", 1), ("nurse", "nurses", 1), ("nurse", "purse", 1)}
