@@ -3,26 +3,30 @@
 A word's vector is the mean of hashed embeddings of the word and its beginnings, so
 inflected and compound forms share what was learned. Filters that span one, two and
 three words slide over the whole text, and the highest response of each decides. The
-network is trained on a bounded sample of labelled texts. A part of the sample that it
-hasn't seen turns its output into a probability and sets a threshold for each language.
+network starts from what a bounded sample teaches it. Then it learns from three quarters
+of all labelled texts: every task trains a copy on its own texts, and the copies are
+averaged. The last quarter, which it hasn't seen, turns its output into a probability and
+sets a threshold for each language.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import chain
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.texts import small_batches
+from casebook.operators.reduce import summed
 from casebook.sources import load_table
 
-# The network is fitted on about this many texts, and this many bytes, of each label.
+# The network starts with about this many texts, and this many bytes, of each label.
 TEXTS_PER_LABEL = 2500
 BYTES_PER_LABEL = 24 << 20
 CUTOFF = 0.7
@@ -36,8 +40,12 @@ LEAST_FOR_THRESHOLD = 50
 # Words that a task remembers, and words whose responses are computed at once.
 MAX_KEPT = 100_000
 BLOCK = 1 << 15
-# Texts that the network learns from one after the other, however few there are.
+# Texts that the network learns from one after the other at the start, however few there are.
 STEPS = 25_000
+# Passes over all labelled texts.
+PASSES = 1
+# Logits are counted in steps of this size to set thresholds.
+LOGIT_STEP = 0.01
 
 # Digits, letters and everything beyond ASCII stay; all else parts words.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -66,6 +74,12 @@ class ToxicityModel:
     slope: float = 1.0
     shift: float = 0.0
     thresholds: dict[str | None, float] = field(default_factory=lambda: {None: CUTOFF})
+    # Sums of squared gradients, by which steps get smaller; only needed to learn on.
+    squares: list[np.ndarray] | None = None
+
+    def weights(self) -> list[np.ndarray]:
+        """All that is learned from single texts."""
+        return [self.embeddings, self.filters, self.biases, self.output]
 
     def vectors(self, rows: np.ndarray) -> np.ndarray:
         """Mean embedding of each row of word parts."""
@@ -121,26 +135,36 @@ class Scorer:
         return out
 
 
-def train_network(texts: list[str], toxic: np.ndarray, steps: int = STEPS, rate: float = 0.05) -> ToxicityModel:
-    """Adaptive gradient steps on one text at a time; only the strongest windows learn.
-
-    Embeddings start near zero, so that words not seen in training stay silent.
-    """
-    random = np.random.default_rng(11)
+def _untrained(random: np.random.Generator) -> ToxicityModel:
+    """Embeddings start near zero, so that words not seen in training stay silent."""
     n_filters = len(WIDTHS) * FILTERS
     model = ToxicityModel(
         random.normal(0, 0.02, (ROWS, SIZE)).astype(np.float32), random.normal(0, 0.3, (SIZE, _PLACES * FILTERS)).astype(np.float32),
         np.zeros(n_filters), np.r_[random.normal(0, 0.3, n_filters), 0.0],
     )
     model.embeddings[0] = 0
+    model.squares = [np.full(x.shape, 0.1, np.float32) for x in model.weights()]
+    return model
+
+
+def train_network(
+    texts: list[str], toxic: np.ndarray, steps: int = STEPS, rate: float = 0.05, model: ToxicityModel | None = None, share: float | None = None
+) -> ToxicityModel:
+    """Adaptive gradient steps on one text at a time; only the strongest windows learn.
+
+    A given ``model`` learns on in place. ``share`` is that of toxic texts, by default among ``texts``.
+    """
+    random = np.random.default_rng(11)
+    n_filters = len(WIDTHS) * FILTERS
+    model = model or _untrained(random)
     place: dict[bytes, int] = {}
     listed = [np.array([place.setdefault(word, len(place) + 1) for word in words_of(text)] + [0, 0, 0], np.int64) for text in texts]
     parts = np.array([[0] * (len(BEGINNINGS) + 1), *map(embedding_rows, place)])
     # The widths' places in the filter matrix: filter f of width k reads k column blocks.
     blocks = [(i * FILTERS + f, place_, (sum(WIDTHS[:i]) + place_) * FILTERS + f) for i, width in enumerate(WIDTHS) for f in range(FILTERS) for place_ in range(width)]
     filter_, offset, column = (np.array(x) for x in zip(*blocks))
-    seen = [np.full(x.shape, 0.1, np.float32) for x in (model.embeddings, model.filters, model.biases, model.output)]
-    share = toxic.mean() if len(toxic) else 0.5
+    seen = model.squares
+    share = share if share is not None else toxic.mean() if len(toxic) else 0.5
     weight = np.where(toxic == 1, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9))
 
     def step(values: np.ndarray, squares: np.ndarray, gradient: np.ndarray, at=slice(None)) -> None:
@@ -192,7 +216,7 @@ def calibrate(model: ToxicityModel, logits: np.ndarray, toxic: np.ndarray, weigh
     model.thresholds = {None: CUTOFF}
     for lang in {lang for lang in langs if lang is not None}:
         own = np.array([other == lang for other in langs])
-        if own.sum() >= LEAST_FOR_THRESHOLD and 0 < toxic[own].sum() < own.sum():
+        if weight[own].sum() >= LEAST_FOR_THRESHOLD and 0 < toxic[own].sum() < own.sum():
             model.thresholds[lang] = _best_threshold(scores[own], toxic[own], weight[own])
 
 
@@ -208,27 +232,76 @@ def _best_threshold(scores: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -
 def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on ``docs(doc_id, text, lang)`` as ``labels(doc_id, toxic)`` marks them.
 
-    Rows with a null id, text or label are left out. About ``TEXTS_PER_LABEL`` texts and
-    ``BYTES_PER_LABEL`` bytes of each label at most reach the network, drawn by a hash of
-    the id. Without rows of both labels every text gets the same score.
+    Rows with a null id, text or label are left out; all others count. To start with, about
+    ``TEXTS_PER_LABEL`` texts and ``BYTES_PER_LABEL`` bytes of each label at most are drawn by
+    a hash of the id. Without rows of both labels every text gets the same score.
     """
+    small_batches(docs.sparkSession)
     docs = docs.where("text IS NOT NULL").select("doc_id", "text", "lang")
-    sized = docs.select("doc_id", F.octet_length("text").alias("size")).join(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id")
+    labels = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
+    unseen = F.pmod(F.crc32("text"), F.lit(4)) == 0
+    learned, held = docs.where(~unseen), docs.where(unseen)
+    sized = learned.select("doc_id", F.octet_length("text").alias("size")).join(labels, "doc_id")
     sizes = sized.groupBy("toxic").agg(F.count("*").alias("n"), F.sum(F.col("size") + 1).alias("bytes"))
     share = F.least(F.lit(1.0), TEXTS_PER_LABEL / F.col("n"), BYTES_PER_LABEL / F.col("bytes")).alias("share")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
     # Only ids are shuffled; those drawn, a bounded number, then pick out the texts.
     drawn = sized.join(F.broadcast(sizes.select("toxic", share)), "toxic").where(chance < F.col("share")).select("doc_id", "toxic", "share")
-    rows = docs.join(F.broadcast(drawn), "doc_id").toArrow().to_pylist()
-    rows.sort(key=lambda row: (crc32(row["text"].encode()), row["text"], row["lang"] or "", row["toxic"]))
-    toxic, weight = np.array([row["toxic"] for row in rows], float), np.array([1 / row["share"] for row in rows])
-    held = np.arange(len(rows)) % 4 == 0
-    model = train_network([row["text"] for row, out in zip(rows, held) if not out], toxic[~held])
-    unseen = [row for row, out in zip(rows, held) if out]
-    calibrate(model, Scorer(model).logits([row["text"] for row in unseen]), toxic[held], weight[held], [row["lang"] for row in unseen])
+    rows = learned.join(F.broadcast(drawn), "doc_id").select("text", "toxic").toArrow().to_pylist()
+    rows.sort(key=lambda row: (crc32(row["text"].encode()), row["text"], row["toxic"]))
+    model = train_network([row["text"] for row in rows], np.array([row["toxic"] for row in rows], float))
+    counts = {row["toxic"]: row["n"] for row in sizes.collect()}
+    if len(counts) > 1:
+        for _ in range(PASSES):
+            model = _learn_from_all(model, learned.join(labels, "doc_id").select("text", "toxic"), counts.get(1, 0) / sum(counts.values()))
+    model = replace(model, squares=None)
+    found = _logit_counts(model, held.join(labels, "doc_id"))
+    calibrate(model, *(found[name].to_numpy(float) for name in ("logit", "toxic", "n")), [lang or None for lang in found["lang"]])
     return model
 
 
+def _learn_from_all(model: ToxicityModel, rows: DataFrame, share: float) -> ToxicityModel:
+    """Each task trains a copy on its texts; weights are averaged by how much each copy learned about them."""
+    spark = rows.sparkSession
+    shared = spark.sparkContext.broadcast(model)
+
+    def partial(batches: Iterator[pd.DataFrame]) -> np.ndarray:
+        start = shared.value
+        own = replace(start, squares=[x.copy() for x in start.squares], **{name: getattr(start, name).copy() for name in ("embeddings", "filters", "biases", "output")})
+        for batch in batches:
+            train_network(batch["text"].tolist(), batch["toxic"].to_numpy(float), steps=len(batch), model=own, share=share)
+        learned = _flat(own.squares) - _flat(start.squares)
+        return np.concatenate([learned, learned * (_flat(own.weights()) - _flat(start.weights()))])
+
+    size = sum(x.size for x in model.weights())
+    n_parts = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    learned, moved = summed(rows, partial, 2 * size, n_parts).reshape(2, size)
+    moved = np.divide(moved, learned, out=np.zeros(size), where=learned > 0)
+    ends = np.cumsum([x.size for x in model.weights()])[:-1]
+    weights = [(x + part.reshape(x.shape)).astype(x.dtype) for x, part in zip(model.weights(), np.split(moved, ends))]
+    squares = [(x + part.reshape(x.shape)).astype(x.dtype) for x, part in zip(model.squares, np.split(learned, ends))]
+    return ToxicityModel(*weights, squares=squares)
+
+
+def _flat(arrays: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([x.ravel() for x in arrays]).astype(float)
+
+
+def _logit_counts(model: ToxicityModel, rows: DataFrame) -> pd.DataFrame:
+    """``(lang, toxic, logit, n)``: how many of the labelled texts get each logit, in small steps."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(shared.value)
+        for batch in batches:
+            steps = np.round(scorer.logits(batch.column("text").to_pylist()) / LOGIT_STEP).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("toxic"), pa.array(steps)], ["lang", "toxic", "step"])
+
+    rows = rows.select("text", "lang", F.col("toxic").cast("int").alias("toxic"))
+    steps = rows.mapInArrow(run, "lang string, toxic int, step long").groupBy("lang", "toxic", "step").agg(F.count("*").alias("n"))
+    return steps.select("lang", "toxic", (F.col("step") * LOGIT_STEP).alias("logit"), "n").orderBy("lang", "toxic", "step").toPandas()
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = CUTOFF) -> DataFrame:
     """``(doc_id, score, predicted, flagged)`` for each row of ``docs(doc_id, text, lang)``.
 

@@ -59,3 +59,14 @@ def test_odd_rows_and_missing_labels(spark, model):
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
     unlabelled = toxicity.train_toxicity_model(docs, docs.where("toxic IS NULL"))
     assert toxicity.score_toxicity(docs, unlabelled).select("score").distinct().count() <= 2
+
+
+def test_all_labelled_texts_are_learned_from(spark, monkeypatch):
+    # Hardly any texts to start with: what tells the labels apart stands in the others.
+    monkeypatch.setattr(toxicity, "TEXTS_PER_LABEL", 3)
+    monkeypatch.setattr(toxicity, "STEPS", 100)
+    docs = spark.createDataFrame(made_up(6000, 3), SCHEMA)
+    model = toxicity.train_toxicity_model(docs, docs)
+    rows = made_up(300, 4)
+    found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(spark.createDataFrame(rows, SCHEMA), model).collect()}
+    assert np.mean([found[r[0]] == r[3] for r in rows]) > 0.95
