@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm.texts import small_batches
+from casebook.llm.texts import likely_among, small_batches
 from casebook.operators.reduce import summed
 from casebook.sources import load_table
 
@@ -238,7 +238,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     small_batches(docs.sparkSession)
     docs = docs.where("text IS NOT NULL").select("doc_id", "text", "lang")
-    labels = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
+    # Ids of one type have the same hash.
+    labels = labels.where("toxic IS NOT NULL").select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("doc_id"), "toxic")
     unseen = F.pmod(F.crc32("text"), F.lit(4)) == 0
     learned, held = docs.where(~unseen), docs.where(unseen)
     sized = learned.select("doc_id", F.octet_length("text").alias("size")).join(labels, "doc_id")
@@ -251,11 +252,15 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     rows.sort(key=lambda row: (crc32(row["text"].encode()), row["text"], row["toxic"]))
     model = train_network([row["text"] for row in rows], np.array([row["toxic"] for row in rows], float))
     counts = {row["toxic"]: row["n"] for row in sizes.collect()}
+    # Texts without a label stay where they are.
+    labelled = likely_among(labels)
     if len(counts) > 1:
+        # Dealt and sorted by id, texts train the same copies however they lie in files.
+        rows = learned.where(labelled).join(labels.hint("merge"), "doc_id").select("text", "toxic")
         for _ in range(PASSES):
-            model = _learn_from_all(model, learned.join(labels, "doc_id").select("text", "toxic"), counts.get(1, 0) / sum(counts.values()))
+            model = _learn_from_all(model, rows, counts.get(1, 0) / sum(counts.values()))
     model = replace(model, squares=None)
-    found = _logit_counts(model, held.join(labels, "doc_id"))
+    found = _logit_counts(model, held.where(labelled), labels)
     calibrate(model, *(found[name].to_numpy(float) for name in ("logit", "toxic", "n")), [lang or None for lang in found["lang"]])
     return model
 
@@ -287,18 +292,20 @@ def _flat(arrays: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([x.ravel() for x in arrays]).astype(float)
 
 
-def _logit_counts(model: ToxicityModel, rows: DataFrame) -> pd.DataFrame:
+def _logit_counts(model: ToxicityModel, docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
     """``(lang, toxic, logit, n)``: how many of the labelled texts get each logit, in small steps."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(shared.value)
         for batch in batches:
             steps = np.round(scorer.logits(batch.column("text").to_pylist()) / LOGIT_STEP).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("toxic"), pa.array(steps)], ["lang", "toxic", "step"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), pa.array(steps)], ["doc_id", "lang", "step"])
 
-    rows = rows.select("text", "lang", F.col("toxic").cast("int").alias("toxic"))
-    steps = rows.mapInArrow(run, "lang string, toxic int, step long").groupBy("lang", "toxic", "step").agg(F.count("*").alias("n"))
+    # Labels join what is left of the texts, so that these aren't shuffled.
+    scored = docs.select("doc_id", "text", "lang").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, step long")
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    steps = scored.join(labels, "doc_id").groupBy("lang", "toxic", "step").agg(F.count("*").alias("n"))
     return steps.select("lang", "toxic", (F.col("step") * LOGIT_STEP).alias("logit"), "n").orderBy("lang", "toxic", "step").toPandas()
 
 

@@ -70,3 +70,13 @@ def test_all_labelled_texts_are_learned_from(spark, monkeypatch):
     rows = made_up(300, 4)
     found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(spark.createDataFrame(rows, SCHEMA), model).collect()}
     assert np.mean([found[r[0]] == r[3] for r in rows]) > 0.95
+
+
+def test_training_does_not_depend_on_how_texts_lie_in_files(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TEXTS_PER_LABEL", 30)
+    monkeypatch.setattr(toxicity, "STEPS", 100)
+    docs = spark.createDataFrame(made_up(1200, 5), SCHEMA)
+    texts = [r[1] for r in made_up(50, 6)]
+    models = [toxicity.train_toxicity_model(dealt, docs.where("doc_id % 2 = 0")) for dealt in (docs.repartition(2, "text"), docs.repartition(5, "lang"))]
+    one, other = (model.score(toxicity.Scorer(model).logits(texts)) for model in models)
+    assert one == pytest.approx(other, abs=1e-4)
